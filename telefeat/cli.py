@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from telefeat.plans import audits, features, ledger, quality
+from telefeat.plans import audits, exports, features, landing, ledger, quality
 
 JOBS = {
     "clean_subscriber": quality.clean_subscriber_job,
@@ -48,6 +48,13 @@ JOBS = {
     "data_quality_report": quality.data_quality_report_job,
     "cursor_regressions": ledger.cursor_regressions_job,
     "audit_time_anomalies": audits.audit_time_anomalies_job,
+    "incremental_export": exports.incremental_export_job,
+    "full_export": exports.full_export_job,
+    "replay_exports": exports.replay_exports_job,
+    "training_records_text": exports.training_records_text_job,
+    "conform_billing_landing": landing.conform_billing_landing_job,
+    "billing_landing_rejects": landing.billing_landing_rejects_job,
+    "ingest_billing_landing": landing.ingest_billing_landing_job,
 }
 
 
