@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from telefeat.plans import audits, exports, features, landing, ledger, quality
+from telefeat.plans import audits, estimates, exports, features, landing, ledger, maintenance, quality
 
 JOBS = {
     "clean_subscriber": quality.clean_subscriber_job,
@@ -55,6 +55,13 @@ JOBS = {
     "conform_billing_landing": landing.conform_billing_landing_job,
     "billing_landing_rejects": landing.billing_landing_rejects_job,
     "ingest_billing_landing": landing.ingest_billing_landing_job,
+    "cascade_delete_preview": maintenance.cascade_delete_preview_job,
+    "cascade_delete_customers": maintenance.cascade_delete_customers_job,
+    "merge_billing_versions": maintenance.merge_billing_versions_job,
+    "source_snapshot": maintenance.source_snapshot_job,
+    "approx_changed_customers": estimates.approx_changed_customers_job,
+    "approx_customers_per_period": estimates.approx_customers_per_period_job,
+    "approx_usage_quantiles": estimates.approx_usage_quantiles_job,
 }
 
 
