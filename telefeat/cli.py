@@ -11,6 +11,8 @@ import argparse
 import sys
 
 from telefeat.plans import audits, estimates, exports, features, landing, ledger, maintenance, quality
+from telefeat.streaming import billing as billing_streams
+from telefeat.streaming import changes, export
 
 JOBS = {
     "clean_subscriber": quality.clean_subscriber_job,
@@ -62,6 +64,10 @@ JOBS = {
     "approx_changed_customers": estimates.approx_changed_customers_job,
     "approx_customers_per_period": estimates.approx_customers_per_period_job,
     "approx_usage_quantiles": estimates.approx_usage_quantiles_job,
+    "continuous_export": export.continuous_export_job,
+    "streaming_changed_customers": changes.streaming_changed_customers_job,
+    "streaming_billing_ingest": billing_streams.streaming_billing_ingest_job,
+    "streaming_latest_billing": billing_streams.streaming_latest_billing_job,
 }
 
 
