@@ -54,26 +54,56 @@ def tied_latest_rows(tables: SourceTables) -> DataFrame:
     return union_all(parts)
 
 
-def _match_counts(df: DataFrame, alias: str) -> DataFrame:
-    return df.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias(alias)
+def latest_kept_counts(df: DataFrame, date_col: str, since: str | None) -> DataFrame:
+    """Per customer: how many latest rows are kept at the cursor, and the newest kept update.
+
+    Two map-side-combined aggregations instead of a join back to the maxima: rows are first
+    counted per (customer, date), then each customer keeps the counts of its greatest date.
+    """
+    kept = F.col("updated_at") > cursor_literal(since) if since is not None else F.lit(True)
+    per_date = (
+        df.where(F.col("customer_id").isNotNull() & F.col(date_col).isNotNull())
+        .groupBy("customer_id", date_col)
+        .agg(F.count_if(kept).alias("kept"), F.max(F.when(kept, F.col("updated_at"))).alias("newest"))
+    )
+    # One max_by per value keeps the aggregation buffers fixed-width (hash aggregation).
+    return per_date.groupBy("customer_id").agg(
+        F.max_by("kept", date_col).alias("kept"), F.max_by("newest", date_col).alias("newest")
     )
 
 
 def export_fanout(tables: SourceTables, since: str | None = AUDIT_CURSOR) -> DataFrame:
     """Export rows per subscriber id: subscriber rows times the product of max(1, matches)."""
-    counts = tables["subscriber"].groupBy(F.col("id").alias("customer_id")).agg(
+    return _fanout_factors(tables, since).select("customer_id", "export_rows")
+
+
+def _fanout_factors(tables: SourceTables, since: str | None) -> DataFrame:
+    """Per subscriber id: export rows, and the newest kept usage update among them."""
+    out = tables["subscriber"].groupBy(F.col("id").alias("customer_id")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    factors = [_match_counts(tables["demographics"], "_demographics")]
+    dem = (
+        tables["demographics"].where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_demographics"))
+    )
+    out = out.join(dem, "customer_id", "left")
+    rows = F.col("_n") * F.greatest(F.lit(1), F.coalesce(F.col("_demographics"), F.lit(0)))
     for spec in HISTORY_TABLES:
-        factors.append(_match_counts(kept_rows(tables, spec.name, since), f"_{spec.name}"))
-    out = counts
-    rows = F.col("_n")
-    for f in factors:
-        out = out.join(f, "customer_id", "left")
-        rows = rows * F.greatest(F.lit(1), F.coalesce(F.col(f.columns[1]), F.lit(0)))
-    return out.select("customer_id", rows.cast("bigint").alias("export_rows"))
+        stats = latest_kept_counts(tables[spec.name], spec.date_col, since).select(
+            "customer_id", F.col("kept").alias(f"_{spec.name}"), F.col("newest").alias(f"_newest_{spec.name}")
+        )
+        out = out.join(stats, "customer_id", "left")
+        rows = rows * F.greatest(F.lit(1), F.coalesce(F.col(f"_{spec.name}"), F.lit(0)))
+    newest = F.when(F.col("_usage_minutes") > 0, F.col("_newest_usage_minutes"))
+    return out.select("customer_id", rows.cast("bigint").alias("export_rows"), newest.alias("newest_usage"))
+
+
+def run_totals(tables: SourceTables, since: str | None) -> DataFrame:
+    """One row: records a run at ``since`` exports, and the newest usage update among them."""
+    return _fanout_factors(tables, since).agg(
+        F.coalesce(F.sum("export_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.max("newest_usage").alias("newest"),
+    )
 
 
 def ignored_corrections(tables: SourceTables, since: str = AUDIT_CURSOR) -> DataFrame:

@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from telefeat.functions.columns import cursor_literal, fill_zero
-from telefeat.plans.audits import export_fanout, kept_rows, subscriber_ids
+from telefeat.plans.audits import run_totals
 from telefeat.plans.features import AUDIT_CURSOR, customer_features, training_records
 from telefeat.plans.ledger import read_cursor
 from telefeat.session import work_dir
@@ -151,23 +152,20 @@ def full_export(tables: SourceTables, ledger: ExportLedger, export_root: str,
 
 
 def run_statistics(tables: SourceTables, cursor: str) -> tuple[int, dt.datetime | None]:
-    """Record count and newest kept usage time of a run at ``cursor``, without building records.
+    """Record count and newest kept usage time of a run at ``cursor``, without building records."""
+    row = run_totals(tables, cursor).first()
+    return int(row["rows"]), row["newest"]
 
-    The count is the sum of per-subscriber fan-outs; one job computes both numbers.
-    """
-    count = export_fanout(tables, cursor).agg(F.sum("export_rows").cast("string").alias("v"))
-    usage = (
-        kept_rows(tables, "usage_minutes", cursor)
-        .join(subscriber_ids(tables), "customer_id", "left_semi")
-        .agg(F.max("updated_at").cast("string").alias("v"))
-    )
-    both = count.select(F.lit("rows").alias("k"), "v").unionByName(
-        usage.select(F.lit("newest").alias("k"), "v")
-    )
-    got = {r["k"]: r["v"] for r in both.collect()}
-    rows = int(got["rows"]) if got.get("rows") is not None else 0
-    newest = parse_iso(got["newest"]) if got.get("newest") is not None else None
-    return rows, newest
+
+# Columns a replay run reads from each table.
+_REPLAY_COLUMNS = {
+    "subscriber": ("id", "created_at"),
+    "demographics": ("customer_id", "created_at"),
+    "device": ("customer_id", "activation_date", "created_at", "updated_at"),
+    "billing": ("customer_id", "period_date", "created_at", "updated_at"),
+    "usage_minutes": ("customer_id", "period_date", "created_at", "updated_at"),
+    "call_details": ("customer_id", "period_date", "created_at", "updated_at"),
+}
 
 
 def replay_exports(tables: SourceTables, first_day: dt.date, last_day: dt.date,
@@ -175,24 +173,37 @@ def replay_exports(tables: SourceTables, first_day: dt.date, last_day: dt.date,
     """Backfill: one run per midnight from ``first_day`` to ``last_day``, in order.
 
     Run T sees only rows inserted at or before T and starts from the previous run's cursor. The
-    runs depend on each other through the cursor, so they execute one after another; each one
-    is a single aggregation job over the tables' visible rows.
+    runs depend on each other through the cursor, so they execute one after another; each is a
+    single aggregation job. The columns the runs read, of rows visible to the last run, are
+    persisted once (memory, spilling to disk) so that the runs do not rescan the sources.
     """
     spark = tables.spark
+    last_run = dt.datetime.combine(last_day, dt.time()).isoformat()
+    narrow = {
+        name: tables[name].select(*cols)
+        .where(F.col("created_at") <= cursor_literal(last_run))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+        for name, cols in _REPLAY_COLUMNS.items()
+    }
+    source = tables.with_frames(**narrow)
     out = []
     cursor = parse_iso(first_cursor)
     day = first_day
-    while day <= last_day:
-        run_ts = dt.datetime.combine(day, dt.time())
-        visible = tables.mapped(
-            lambda _n, df, t=run_ts: df.where(F.col("created_at") <= cursor_literal(t.isoformat())),
-            [s.name for s in SOURCE_TABLES],
-        )
-        rows, newest = run_statistics(visible, iso_text(cursor))
-        cursor_out = max(cursor, newest) if newest else cursor
-        out.append((run_ts, cursor, cursor_out, rows))
-        cursor = cursor_out
-        day += dt.timedelta(days=1)
+    try:
+        while day <= last_day:
+            run_ts = dt.datetime.combine(day, dt.time())
+            visible = source.mapped(
+                lambda _n, df, t=run_ts: df.where(F.col("created_at") <= cursor_literal(t.isoformat())),
+                list(_REPLAY_COLUMNS),
+            )
+            rows, newest = run_statistics(visible, iso_text(cursor))
+            cursor_out = max(cursor, newest) if newest else cursor
+            out.append((run_ts, cursor, cursor_out, rows))
+            cursor = cursor_out
+            day += dt.timedelta(days=1)
+    finally:
+        for df in narrow.values():
+            df.unpersist()
     return spark.createDataFrame(
         out, "run_ts timestamp_ntz, cursor_in timestamp_ntz, cursor_out timestamp_ntz, rows bigint"
     )
