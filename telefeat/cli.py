@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from telefeat.plans import audits, estimates, exports, features, landing, ledger, maintenance, quality
+from telefeat.plans import audits, churn, estimates, exports, features, landing, ledger, maintenance, quality
 from telefeat.streaming import billing as billing_streams
 from telefeat.streaming import changes, export
 
@@ -68,6 +68,7 @@ JOBS = {
     "streaming_changed_customers": changes.streaming_changed_customers_job,
     "streaming_billing_ingest": billing_streams.streaming_billing_ingest_job,
     "streaming_latest_billing": billing_streams.streaming_latest_billing_job,
+    "churn_model_training": churn.churn_model_training_job,
 }
 
 
