@@ -21,6 +21,7 @@ from telefeat.functions.columns import cursor_literal, fill_zero
 from telefeat.plans.audits import run_totals
 from telefeat.plans.features import AUDIT_CURSOR, customer_features, training_records
 from telefeat.plans.ledger import read_cursor
+from telefeat.plans.replay import replay_in_one_pass
 from telefeat.session import work_dir
 from telefeat.sources.csv_export import export_path, read_csv_text, write_csv
 from telefeat.sources.tables import SourceTables, load_sources, table_path
@@ -170,9 +171,10 @@ _REPLAY_COLUMNS = {
 
 def replay_exports(tables: SourceTables, first_day: dt.date, last_day: dt.date,
                    first_cursor: str = EPOCH) -> DataFrame:
-    """Backfill: one run per midnight from ``first_day`` to ``last_day``, in order.
+    """Backfill run by run: one run per midnight from ``first_day`` to ``last_day``, in order.
 
-    Run T sees only rows inserted at or before T and starts from the previous run's cursor. The
+    The direct form of :func:`telefeat.plans.replay.replay_in_one_pass`, which gives the same
+    rows in one pass. Run T sees only rows inserted at or before T and starts from the previous run's cursor. The
     runs depend on each other through the cursor, so they execute one after another; each is a
     single aggregation job. The columns the runs read, of rows visible to the last run, are
     persisted once (memory, spilling to disk) so that the runs do not rescan the sources.
@@ -230,8 +232,15 @@ def full_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return full_export(load_sources(spark, base_dir), ledger, f"{out}/exports")
 
 
+def daily_runs(first_day: dt.date, last_day: dt.date) -> list[dt.datetime]:
+    return [dt.datetime.combine(first_day + dt.timedelta(days=i), dt.time())
+            for i in range((last_day - first_day).days + 1)]
+
+
 def replay_exports_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return replay_exports(load_sources(spark, base_dir), dt.date(2024, 12, 1), dt.date(2025, 1, 10))
+    """Daily runs at each midnight from 2024-12-01 to 2025-01-10, computed in one pass."""
+    runs = daily_runs(dt.date(2024, 12, 1), dt.date(2025, 1, 10))
+    return replay_in_one_pass(load_sources(spark, base_dir), runs)
 
 
 def training_records_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
