@@ -1,5 +1,7 @@
 """Physical plans: cursor filters reach the scan, only needed columns are read, no Python runs."""
 
+import contextlib
+import io
 import re
 
 from telefeat.plans.features import customer_features, training_records
@@ -8,7 +10,11 @@ from tests.conftest import data_dir
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def _scans(plan: str, table: str) -> list[str]:
