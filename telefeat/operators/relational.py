@@ -63,6 +63,11 @@ def project_features(df: DataFrame, mapping: Sequence[tuple[str, str]],
     return df.select(*cols)
 
 
+def drop_control_columns(df: DataFrame, cols: Sequence[str] = ("updated_at",)) -> DataFrame:
+    """Remove columns that steer a run (the cursor column) before the rows are published."""
+    return df.drop(*cols)
+
+
 def attach(base: DataFrame, others: Sequence[DataFrame], on: str = "customer_id") -> DataFrame:
     """Left-join each frame onto the base on one key; matches multiply, misses give NULLs.
 

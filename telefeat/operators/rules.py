@@ -11,7 +11,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
+
+from telefeat.session import ensure_checkpoint_dir
 
 
 def over_length(df: DataFrame, limits: Mapping[str, int], table_name: str) -> DataFrame:
@@ -127,6 +129,7 @@ def assign_ids(df: DataFrame, order_col: str, start: Column | int, id_col: str =
     and the result does not depend on how the input was partitioned.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, F.col(order_col))
@@ -166,6 +169,39 @@ def stamp_audit_columns(df: DataFrame, now: Column | str | None = None,
     return df.withColumns(missing) if missing else df
 
 
+def conform_schema(df: DataFrame, spec) -> tuple[DataFrame, DataFrame]:
+    """Type a table by its declared spec: (rows that fit, rejected rows with a reason).
+
+    Every column is cast with ``try_cast``; a non-NULL input that casts to NULL (bad text, a
+    number too large for its precision) rejects the row, as does text longer than its limit.
+    Decimals round half away from zero to their scale. The first failing column names the reason.
+    """
+    typed = df.select(
+        *[F.col(f.name).alias(f"_in_{f.name}") for f in spec.schema.fields if f.name in df.columns],
+        *[
+            (F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType))
+            .alias(f.name)
+            for f in spec.schema.fields
+        ],
+    )
+    reason = F.lit(None).cast("string")
+    for f in reversed(spec.schema.fields):
+        checks = []
+        if f.name in df.columns:
+            checks.append((F.col(f"_in_{f.name}").isNotNull() & F.col(f.name).isNull(), f"bad_{f.name}"))
+        limit = spec.text_limits.get(f.name)
+        if limit is not None and isinstance(f.dataType, StringType):
+            checks.append((F.coalesce(F.length(F.col(f.name)) > limit, F.lit(False)), f"too_long_{f.name}"))
+        for cond, name in reversed(checks):
+            reason = F.when(cond, F.lit(name)).otherwise(reason)
+    flagged = typed.withColumn("reason", reason)
+    valid = flagged.where(F.col("reason").isNull()).select(*spec.columns)
+    rejected = flagged.where(F.col("reason").isNotNull()).select(
+        *[F.col(f"_in_{c}").alias(c) for c in spec.columns if c in df.columns], "reason"
+    )
+    return valid, rejected
+
+
 def conform_to(df: DataFrame, schema: StructType) -> DataFrame:
     """Columns reordered and cast to a declared schema (missing ones NULL)."""
     return df.select(*[

@@ -18,6 +18,7 @@ from telefeat.operators.relational import (
     attach,
     changed_since,
     distinct_keys,
+    drop_control_columns,
     latest_changed,
     latest_per_key,
     order_by_update,
@@ -101,7 +102,7 @@ def customer_features(tables: SourceTables, since: str | None = AUDIT_CURSOR,
 
 def training_records(tables: SourceTables, since: str | None = AUDIT_CURSOR) -> DataFrame:
     """The export's content: 56 columns, no key, no update time, no NULLs."""
-    feats = customer_features(tables, since, keep_key=False).drop(CURSOR_COLUMN)
+    feats = drop_control_columns(customer_features(tables, since, keep_key=False), (CURSOR_COLUMN,))
     return fill_zero(feats)
 
 

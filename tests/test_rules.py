@@ -95,3 +95,27 @@ def test_create_tables_is_idempotent(spark, tmp_path):
     spark.sql("INSERT INTO telefeat_test.subscriber (id) VALUES (1)")
     create_tables(spark, "telefeat_test", loc, SOURCE_TABLES)
     assert spark.table("telefeat_test.subscriber").count() == 1
+
+
+def test_conform_schema_types_rounds_and_rejects(spark):
+    from telefeat.operators.rules import conform_schema
+    from telefeat.specs import BILLING, SUBSCRIBER
+
+    # Raw text rows made up for the test.
+    raw = spark.createDataFrame(
+        [("1", "x", "AAA"), ("2", "12", "ABCDEFGHIJK"), ("3", "7", "B")],
+        "id string, months_in_service string, credit_rating string",
+    )
+    valid, rejected = conform_schema(raw, SUBSCRIBER)
+    assert [(r["id"], r["months_in_service"]) for r in valid.collect()] == [(3, 7)]
+    assert sorted((r["id"], r["reason"]) for r in rejected.collect()) == [
+        ("1", "bad_months_in_service"), ("2", "too_long_credit_rating"),
+    ]
+    bills = spark.createDataFrame(
+        [("1", "1.005"), ("2", "-1.005"), ("3", "1000")], "id string, perc_change_revenues string"
+    )
+    valid, rejected = conform_schema(bills, BILLING)
+    assert sorted((r["id"], str(r["perc_change_revenues"])) for r in valid.collect()) == [
+        (1, "1.01"), (2, "-1.01"),
+    ]
+    assert [(r["id"], r["reason"]) for r in rejected.collect()] == [("3", "bad_perc_change_revenues")]
