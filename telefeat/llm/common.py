@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from telefeat.session import work_dir
@@ -23,6 +25,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that holds a path as Spark writes it, for tasks that read parts of files."""
+    return fs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", path))
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """`df` without columns of these names in any letter case, so that new ones can't clash."""
     taken = {n.lower() for n in names}

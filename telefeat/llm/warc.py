@@ -9,17 +9,15 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import re
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telefeat.llm.common import read_table
+from telefeat.llm.common import file_system, read_table
 from telefeat.session import work_dir
 
 MAGIC = b"\x1f\x8b\x08"
@@ -95,7 +93,7 @@ class _Source:
     """A file that is read forwards in blocks from any offset."""
 
     def __init__(self, path: str):
-        where, inner = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+        where, inner = file_system(path)
         self.file, self.start, self.data = where.open_input_file(inner), 0, b""
 
     def read(self, at: int) -> bytes:
