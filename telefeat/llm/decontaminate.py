@@ -30,12 +30,12 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
 
 
 def index_words(docs: DataFrame) -> DataFrame:
-    """The stored words of each document: `doc_id`, `version` (a hash of the text), `words`, `n_words`.
+    """The stored words of each document: `doc_id`, `version` (a hash of the text), `line`, `n_words`.
 
-    Repeated doc_ids are told apart by their text.
+    `line` has the words with a space between them. Repeated doc_ids are told apart by their text.
     """
-    return stored(docs.select("doc_id", F.xxhash64("text").alias("version"), words_of("text").alias("words"))
-                  .withColumn("n_words", F.size("words").cast("long")), "words")
+    words = docs.select("doc_id", F.xxhash64("text").alias("version"), words_of("text").alias("words"))
+    return stored(words.select("doc_id", "version", F.array_join("words", " ").alias("line"), F.size("words").cast("long").alias("n_words")), "words")
 
 
 def benchmark_windows(items: DataFrame, size: int = 13) -> DataFrame:
@@ -53,7 +53,7 @@ def rarest_words(index: DataFrame, windows: DataFrame, lists: int) -> DataFrame:
     """
     places = windows.select("window", F.size("phrase").alias("length"), F.posexplode("phrase").alias("offset", "word"))
     vocabulary = broadcast_if_small(places.select("word").distinct())
-    frequency = index.select(F.explode("words").alias("word")).join(vocabulary, "word").groupBy("word").count()
+    frequency = index.select(F.explode(F.split("line", " ")).alias("word")).join(vocabulary, "word").groupBy("word").count()
     rank = F.row_number().over(Window.partitionBy("window").orderBy("count", "word", "offset"))
     known = F.count("*").over(Window.partitionBy("window"))
     return stored(places.join(frequency, "word").select("*", rank.alias("rank"), known.alias("known"))
@@ -69,7 +69,7 @@ def find_windows(index: DataFrame, windows: DataFrame, slack: int = 0) -> DataFr
     """
     rarest = rarest_words(index, windows, lists=1 if slack else 2)
     start = F.col("pos") - F.col("offset")
-    postings = index.select("doc_id", "version", F.posexplode("words").alias("pos", "word")).join(broadcast_if_small(rarest), "word")
+    postings = index.select("doc_id", "version", F.posexplode(F.split("line", " ")).alias("pos", "word")).join(broadcast_if_small(rarest), "word")
     starts = (postings.select("doc_id", "version", "window", "asked", "offset", start.alias("start"))
               .groupBy("doc_id", "version", "window", "start").agg(F.count_distinct("offset").alias("agree"), F.max("asked").alias("asked"))
               .where("agree = asked"))
@@ -81,7 +81,7 @@ def find_windows(index: DataFrame, windows: DataFrame, slack: int = 0) -> DataFr
     match = F.size(F.array_except("m.phrase", stretch)) == 0 if slack else (F.col("m.start") >= 0) & (stretch == F.col("m.phrase"))
     # Equal rows of the index give equal matches; one of them is enough.
     texts = index.join(possible, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")))
-    return (texts.select("doc_id", "version", "words", F.explode("found").alias("m")).where(match)
+    return (texts.select("doc_id", "version", F.split("line", " ").alias("words"), F.explode("found").alias("m")).where(match)
             .select("doc_id", "version", F.col("m.start").alias("start"), length.alias("length"), F.col("m.items").alias("items")))
 
 
