@@ -37,11 +37,12 @@ def without(df: DataFrame, *names: str) -> DataFrame:
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: int, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about `max_bytes` of a text column, or a single row."""
+    """Cut Arrow batches so that each holds about `max_bytes` of a text or list column, or a single row."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        measure = (lambda c: pc.multiply(pc.list_value_length(c), 4)) if pa.types.is_list(batch.column(column).type) else pc.binary_length
+        sizes = pc.fill_null(measure(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         group = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from telefeat.llm.common import bounded, gather, offsets, read_table, without
 
 MARK = "▁"  # stands for a space in the vocabulary
 WORD = re.compile(r" +[^ ]*")
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 250_000
 
 
 class Vocabulary:
@@ -39,69 +39,101 @@ class Vocabulary:
         pieces = range(model.get_piece_size())
         plain = [i for i in pieces if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.ids = {model.id_to_piece(i).replace(MARK, " "): i for i in plain}
+        self.texts = {i: text for text, i in self.ids.items()}
         self.rank = {text: model.get_score(i) for text, i in self.ids.items()}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        sizes: dict[str, set[int]] = {}
-        for text in self.ids:
-            sizes.setdefault(text[-2:], {1}).add(len(text))
-        # Lengths of the pieces that end in the same two letters, longest first.
-        self.endings = {tail: tuple(sorted(found, reverse=True)) for tail, found in sizes.items()}
-        spelled = {i: text.encode() for text, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        # Every ending of a piece, with the piece's id if it is one itself.
+        self.endings = {text[i:]: -1 for text in self.ids for i in range(len(text))} | self.ids
+        self.stable: dict[int, bool] = {}
+        spelled = {i: text.encode() for i, text in self.texts.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.spelling = [spelled.get(i, b"") for i in pieces]
-        self.stable: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first and leftmost among equals, until no pair is a piece."""
+        never = float("-inf")
+        score = lambda i: self.rank.get(parts[i] + parts[i + 1], never)
         parts = list(text)
-        while True:
-            best = max(((self.rank[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.rank), default=None)
-            if best is None:
-                return parts
-            parts[-best[1] : 2 - best[1]] = [parts[-best[1]] + parts[1 - best[1]]]
-
-    def follows(self, before: str, piece: str) -> bool:
-        """Whether merging leaves the two pieces as they are (`before` is empty at a word's start)."""
-        known = self.stable.get((before, piece))
-        if known is None:
-            if len(self.stable) > 2_000_000:
-                self.stable.clear()
-            known = self.stable[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return known
-
-    def spell_out(self, piece: str) -> list[int]:
-        return [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
-
-    def encode_words(self, words: list[str]) -> dict[str, list[int]]:
-        """The piece ids of distinct words by one depth-first walk over their trie."""
-        ids, stable, endings = self.ids, self.stable, self.endings
-        last, begins, out, previous = [""], [0], {}, ""
+        scores = [score(i) for i in range(len(parts) - 1)]
+        while scores and (best := max(scores)) > never:
+            i = scores.index(best)
+            parts[i] += parts.pop(i + 1)
+            del scores[i]
+            if i < len(scores):
+                scores[i] = score(i)
+            if i:
+                scores[i - 1] = score(i - 1)
+        return parts
+
+    def follows(self, before: int, piece: int) -> bool:
+        """Whether merging leaves the two pieces as they are; `before` is 0 where nothing merges across."""
+        pieces = [self.texts[i] for i in (before, piece) if i]
+        return self.merged("".join(pieces)) == pieces
+
+    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
+        """Distinct words and their piece ids, by one depth-first walk over the words' trie.
+
+        `last` has the last piece of each prefix: 0 for the empty one and after a letter that is no piece.
+        """
+        endings, stable = self.endings, self.stable
+        last, begins, previous = [0], [0], ""
         for word in sorted(words):
             shared = len(os.path.commonprefix((previous, word)))
             del last[shared + 1:], begins[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for size in endings.get(word[end - 2 : end] if end > 1 else word[:1], (1,)):
-                    start = end - size
-                    if start < 0:
-                        continue
-                    piece = word[start:end]
-                    if piece in ids or size == 1:
-                        pair = (last[start], piece)
-                        if stable[pair] if pair in stable else self.follows(*pair):
+                piece, start = 0, end - 1
+                for start in range(end - 1, -1, -1):
+                    piece = endings.get(word[start:end])
+                    if piece is None:
+                        break
+                    if piece > 0:
+                        pair = last[start] << 32 | piece
+                        fits = stable.get(pair)
+                        if fits is None:
+                            if len(stable) > 1_000_000:
+                                stable.clear()
+                            fits = stable[pair] = self.follows(last[start], piece)
+                        if fits:
                             break
+                if not piece:  # a letter that no piece has: its bytes stand for it
+                    piece, start = 0, end - 1
                 last.append(piece)
                 begins.append(start)
             spelled, at = [], len(word)
             while at:
-                piece = last[at]
-                spelled.append(ids[piece]) if piece in ids else spelled.extend(reversed(self.spell_out(piece)))
+                if last[at]:
+                    spelled.append(last[at])
+                else:
+                    spelled += [self.byte_ids[b] for b in reversed(word[at - 1].encode())]
                 at = begins[at]
-            out[word], previous = spelled[::-1], word
-        return out
+            yield word, spelled[::-1]
+            previous = word
 
 
-@lru_cache(maxsize=2)
-def vocabulary(model_file: str) -> tuple[Vocabulary, dict[str, list[int]]]:
-    return Vocabulary(model_file), {}
+class Encoder:
+    """A worker's vocabulary and the words that it has encoded, their ids end to end."""
+
+    def __init__(self, model_file: str):
+        self.vocabulary = Vocabulary(model_file)
+        self.clear()
+
+    def clear(self) -> None:
+        self.index: dict[str, int] = {}
+        self.sizes, self.flat = array("i"), array("i")
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where `sizes` lists each word, once missing ones have been encoded."""
+        if len(self.index) > MAX_CACHED_WORDS:
+            self.clear()
+        for word, ids in self.vocabulary.encode_words(set(words) - self.index.keys()):
+            self.index[word] = len(self.sizes)
+            self.sizes.append(len(ids))
+            self.flat.extend(ids)
+        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+
+
+@lru_cache(maxsize=1)
+def encoder(model_file: str) -> Encoder:
+    return Encoder(model_file)
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", to: str = "pieces") -> DataFrame:
@@ -114,19 +146,14 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", to: str
     at = docs.columns.index(text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = vocabulary(model_file)
+        words = encoder(model_file)
         for batch in bounded(batches, at):
             texts = [" " + t.replace(MARK, " ") if t else "" for t in batch.column(at).to_pylist()]
             found = [WORD.findall(t) for t in texts]
-            codes, distinct = pd.factorize(np.array([w for ws in found for w in ws] + [""], dtype=object)[:-1])
-            if len(known) > MAX_CACHED_WORDS:
-                known.clear()
-            known |= model.encode_words([w for w in distinct if w not in known])
-            ids = [known[w] for w in distinct]
-            sizes = np.array([len(x) for x in ids], dtype=np.int64)
-            flat = np.fromiter((i for x in ids for i in x), np.int32)
-            each = sizes[codes]
-            pieces = gather(flat, offsets(sizes)[:-1][codes], each)
+            places = words.places([w for ws in found for w in ws])
+            sizes = np.array(words.sizes, dtype=np.int64)
+            each = sizes[places]
+            pieces = gather(np.array(words.flat, dtype=np.int32), offsets(sizes)[places], each)
             ends = offsets(each)[offsets(np.array([len(ws) for ws in found]))]
             null = batch.column(at).is_null().to_numpy(zero_copy_only=False)
             column = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(pieces), mask=pa.array(null))
@@ -141,20 +168,18 @@ def decode_pieces(docs: DataFrame, model_file: str, pieces: str = "pieces", to:
     at = docs.columns.index(pieces)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, _ = vocabulary(model_file)
+        model = encoder(model_file).vocabulary
         spelled = np.frombuffer(b"".join(model.spelling), np.uint8)
         sizes = np.array([len(s) for s in model.spelling], dtype=np.int64)
         starts = offsets(sizes)[:-1]
-        for whole in batches:
-            for first in range(0, whole.num_rows, 1000):
-                batch = whole.slice(first, 1000)
-                ids = batch.column(at).flatten().to_numpy(zero_copy_only=False)
-                counts = batch.column(at).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                letters = gather(spelled, starts[ids], sizes[ids])
-                ends = offsets(sizes[ids])[offsets(counts)]
-                texts = [letters[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-                texts = [t[1:] if ok else None for t, ok in zip(texts, batch.column(at).is_valid().to_pylist())]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, to])
+        for batch in bounded(batches, at):
+            ids = batch.column(at).flatten().to_numpy(zero_copy_only=False)
+            counts = batch.column(at).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            letters = gather(spelled, starts[ids], sizes[ids])
+            ends = offsets(sizes[ids])[offsets(counts)]
+            texts = [letters[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+            texts = [t[1:] if ok else None for t, ok in zip(texts, batch.column(at).is_valid().to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, to])
 
     return docs.mapInArrow(decode, docs.withColumn(to, F.lit(None).cast("string")).schema)
 
