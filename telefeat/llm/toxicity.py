@@ -156,21 +156,21 @@ def train_grammar(docs: DataFrame, labels: DataFrame, per_class: int = 3000) ->
     return insults, weights
 
 
-def score_toxicity(docs: DataFrame, insults: list[str], weights: dict[str, float], text: str = "text") -> DataFrame:
-    """`docs` with `score`, from 0 to 1; null and empty texts get the score of a text without matches.
+def score_toxicity(docs: DataFrame, insults: list[str], weights: dict[str, float], text: str = "text", to: str = "score") -> DataFrame:
+    """`docs` with a score in `to`, from 0 to 1; null and empty texts get the score of a text without matches.
 
-    An existing column `score` is replaced.
+    An existing column `to` is replaced.
     """
-    docs = without(docs, "score")
+    docs = without(docs, to)
     at = docs.columns.index(text)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grammar = Grammar(insults, weights)
         for batch in bounded(batches, at):
             scores = pa.array([grammar.score(t) for t in batch.column(at).to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, to])
 
-    return docs.mapInArrow(score, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(score, docs.withColumn(to, F.lit(0.0)).schema)
 
 
 def held_out(modulus: int, fold: int) -> F.Column:
