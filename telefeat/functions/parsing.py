@@ -44,7 +44,9 @@ class FieldType:
 
     def wide(self, t: Column) -> Column:
         if self.scale is not None:
-            return F.round(t.try_cast("decimal(38,18)"), self.scale)
+            # One digit behind the last kept one decides; a cast of more digits would round twice.
+            decisive = F.regexp_replace(t, rf"(\.\d{{{self.scale + 1}}})\d+", "$1")
+            return F.round(decisive.try_cast("decimal(38,18)"), self.scale)
         return t.try_cast(self.cast)
 
 

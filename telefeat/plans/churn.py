@@ -12,16 +12,18 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from telefeat.functions.columns import fill_zero
 from telefeat.plans.features import customer_features
+from telefeat.session import work_dir
 from telefeat.sources.tables import SourceTables, load_sources
 from telefeat.specs import CURSOR_COLUMN
 
+TEXT_FEATURES = 512  # slots that all text values share, however many different ones there are
 # Text features used as categories; other text is free-form and left out.
 CATEGORICAL = ("ServiceArea", "CreditRating", "PrizmCode", "Occupation", "MaritalStatus", "Homeownership")
 
@@ -56,26 +58,33 @@ def labelled_records(tables: SourceTables) -> DataFrame:
 def churn_pipeline(records: DataFrame) -> Pipeline:
     numeric = [f.name for f in records.schema.fields
                if f.name not in ("customer_id", "label") and not isinstance(f.dataType, StringType)]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in CATEGORICAL],
+    hasher = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="hashed", numFeatures=TEXT_FEATURES)
+    assembler = VectorAssembler(inputCols=[*numeric, "hashed"],
                                 outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, model])
+    return Pipeline(stages=[hasher, assembler, scaler, model])
 
 
 def train_churn_model(tables: SourceTables, test_fraction: float = 0.2, seed: int = 7,
                       ) -> tuple[PipelineModel, DataFrame]:
-    """Fit on a random split; returns the model and held-out metrics as rows (metric, value)."""
-    records = labelled_records(tables).persist()
+    """Fit on most customers; returns the stored model and held-out metrics as rows (metric, value).
+
+    Each customer counts once and belongs to one side of the split, by a hash of its id. The fitted
+    pipeline is saved and loaded again: the copy lacks the training summary, which holds the session
+    and can't be sent to tasks.
+    """
+    records = labelled_records(tables).dropDuplicates(["customer_id"]).persist()
     try:
-        train, test = records.randomSplit([1 - test_fraction, test_fraction], seed=seed)
-        model = churn_pipeline(records).fit(train)
-        scored = model.transform(test)
+        held_out = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(1000)) < int(1000 * test_fraction)
+        train, test = records.where(~held_out), records.where(held_out)
+        path = f"{work_dir(tables.spark, 'churn_model')}/model"
+        churn_pipeline(records).fit(train).save(path)
+        model = PipelineModel.load(path)
+        scored = model.transform(test).select("label", "rawPrediction", "prediction").persist()
         auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
         accuracy = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(scored)
+        scored.unpersist()
         counts = test.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
         train_rows = train.count()
     finally:

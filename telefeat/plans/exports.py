@@ -75,14 +75,23 @@ class ExportLedger:
         return read_cursor(self.frame(), job)
 
     def run_row(self, job: str, run_ts: dt.datetime) -> dict | None:
+        """The newest row of a successful run; failed runs have no path and don't count."""
         rows = (
             self.frame()
-            .where((F.col("job") == job) & (F.col("run_ts") == F.lit(run_ts.isoformat()).cast("timestamp_ntz")))
+            .where((F.col("job") == job) & (F.col("run_ts") == F.lit(run_ts.isoformat()).cast("timestamp_ntz"))
+                   & F.col("path").isNotNull())
+            .orderBy(F.desc("cursor_out"), F.desc("rows"))
             .limit(1)
             .collect()
         )
         return rows[0].asDict() if rows else None
 
+    def record(self, row: dict) -> DataFrame:
+        """Append a finished run, unless a retry gave what is already recorded."""
+        if self.run_row(row["job"], row["run_ts"]) == row:
+            return self.spark.createDataFrame([row], LEDGER_SCHEMA)
+        return self.append(row)
+
     def append(self, row: dict) -> DataFrame:
         df = self.spark.createDataFrame([row], LEDGER_SCHEMA)
         df.write.mode("append").parquet(self.path)
@@ -112,8 +121,8 @@ def incremental_export(tables: SourceTables, ledger: ExportLedger, export_root:
     """One scheduled run: records since the stored cursor, published, then recorded.
 
     Returns the appended ledger row, or no row when the subscriber table is empty (then nothing
-    is written). A retry with the same ``run_ts`` starts from that run's recorded cursor and
-    overwrites its own export.
+    is written). A retry of a successful run, known by its ``run_ts``, starts from that run's cursor,
+    overwrites its export and is recorded only if its outcome differs. A failed run leaves no trace.
     """
     spark = tables.spark
     run_ts = run_ts or _now()
@@ -129,9 +138,7 @@ def incremental_export(tables: SourceTables, ledger: ExportLedger, export_root:
         "job": job, "run_ts": run_ts, "path": path, "rows": rows,
         "cursor_in": cursor_in, "cursor_out": iso_text(cursor_out),
     }
-    if previous:
-        return spark.createDataFrame([row], LEDGER_SCHEMA)
-    return ledger.append(row)
+    return ledger.record(row)
 
 
 def full_export(tables: SourceTables, ledger: ExportLedger, export_root: str,
@@ -141,7 +148,6 @@ def full_export(tables: SourceTables, ledger: ExportLedger, export_root: str,
     The incremental job's cursor is not touched; this run's ``cursor_out`` records the newest
     usage update time it published.
     """
-    spark = tables.spark
     run_ts = run_ts or _now()
     path = export_path(export_root, job, run_ts)
     rows, newest = publish_records(customer_features(tables, None, keep_key=False), path)
@@ -149,7 +155,7 @@ def full_export(tables: SourceTables, ledger: ExportLedger, export_root: str,
         "job": job, "run_ts": run_ts, "path": path, "rows": rows,
         "cursor_in": None, "cursor_out": iso_text(newest),
     }
-    return ledger.append(row)
+    return ledger.record(row)
 
 
 def run_statistics(tables: SourceTables, cursor: str) -> tuple[int, dt.datetime | None]:

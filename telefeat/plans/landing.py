@@ -76,10 +76,17 @@ def ingest(tables: SourceTables, appended_path: str, quarantine_path: str,
     Valid lines conform and name an existing subscriber. Ids continue from the greatest billing
     id (including rows appended earlier) in ``line_id`` order without gaps. Lines already
     appended by an earlier run are skipped, so rerunning the same feed appends nothing twice.
+    A run time names one batch: repeating a finished run returns its rows and changes nothing.
     Returns the rows this run appended (with their ``line_id``).
     """
     spark = tables.spark
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run = f"run={run_ts.strftime('%Y%m%dT%H%M%S%f')}"
+    batch = f"{appended_path}/{run}"
+    try:
+        return spark.read.parquet(batch)
+    except AnalysisException:  # not run yet, or it failed before its rows were committed
+        pass
     ok, rejects = conform(tables["billing_landing"])
     known = distinct_keys(tables["subscriber"], "id")
     valid = ok.join(known, "customer_id", "left_semi")
@@ -99,12 +106,9 @@ def ingest(tables: SourceTables, appended_path: str, quarantine_path: str,
         "perc_change_revenues", F.lit(run_ts.isoformat()).cast("timestamp_ntz").alias("created_at"),
         "updated_at", "line_id",
     )
-    batch = f"{appended_path}/run={run_ts.strftime('%Y%m%dT%H%M%S%f')}"
-    stamped.write.mode("overwrite").parquet(batch)
     quarantine = rejects.select("line_id", "column_name", "problem", "raw_value").unionByName(orphans)
-    quarantine.write.mode("overwrite").parquet(
-        f"{quarantine_path}/run={run_ts.strftime('%Y%m%dT%H%M%S%f')}"
-    )
+    quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/{run}")
+    stamped.write.mode("overwrite").parquet(batch)
     return spark.read.parquet(batch)
 
 

@@ -1,5 +1,6 @@
 """Estimates stay inside their error bounds; the churn model is measured on held-out rows."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from telefeat.operators.relational import changed_since, latest_per_key
@@ -45,7 +46,10 @@ def test_quantiles_within_rank_error(spark):
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
-def test_churn_model_reports_held_out_metrics(spark):
+def test_churn_model_reports_held_out_metrics_after_an_observed_export(spark):
+    observation = Observation("any")
+    spark.range(3).observe(observation, F.count(F.lit(1)).alias("n")).count()
+    assert observation.get["n"] == 3
     _, metrics = train_churn_model(load_sources(spark, data_dir("sf0.01")))
     m = dict(metrics.collect())
     assert 0.0 <= m["heldout_auc"] <= 1.0
