@@ -4,9 +4,9 @@ A suffix of the corpus starts at every byte, too many to sort. Nearby suffixes a
 together: each string of the wanted length is represented by its rarest-looking part, its anchor,
 and consecutive strings with the same anchor form a stretch. Only stretches whose anchor occurs again
 matter. Of those, equal ones are settled at once. The others, at the ends of repeated passages, are
-cut into their suffixes, which are dealt out by ranges of their leading token (the anchor's hash) and
-sorted there by the rest; neighbours that agree are repeats. Splitters fall between tokens, so no
-repeat lies across two ranges.
+dealt out by ranges of their leading token (the anchor's hash), whose splitters Spark samples. There
+they are cut into their suffixes and sorted; neighbours that agree are repeats. Splitters fall between
+tokens, and tokens that go on in the next batch are carried over, so no repeat lies across a boundary.
 """
 
 from __future__ import annotations
@@ -16,15 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telefeat.llm.common import bounded, read_table, stored
+from telefeat.llm.common import bounded, gather, offsets, read_table, stored
 from telefeat.llm.lm import mix
 
 PLACE_BITS = np.uint64(31)
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -64,7 +65,7 @@ def stretches_of(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndar
     whole, parts = string_hashes(data, size, part)
     places = np.arange(len(parts), dtype=np.uint64)
     anchors = (window_minimum(mix(parts) >> PLACE_BITS << PLACE_BITS | places, size - part + 1) & np.uint64((1 << 31) - 1)).astype(np.int64)
-    of = np.searchsorted(ends, np.arange(len(whole)), side="right")
+    of = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[: len(whole)]
     inside = np.arange(len(whole)) + size <= ends[of]
     new = np.ones(len(whole), np.bool_)
     new[1:] = (anchors[1:] != anchors[:-1]) | (of[1:] != of[:-1])
@@ -92,8 +93,27 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(pack, "doc_id bigint, text binary")
 
 
-def find_repeats(docs: DataFrame, size: int) -> DataFrame:
-    """`doc_id`, `start`, `count`: runs of places where a string starts that also starts elsewhere."""
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows sorted by `key`, cut between batches so that equal keys stay together."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held is not None else table
+        keys = table.column(key).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if cut:
+            yield table.slice(0, cut)
+        held = table.slice(cut)
+    if held is not None and held.num_rows:
+        yield held
+
+
+def find_repeats(docs: DataFrame, size: int, most_kinds: int) -> DataFrame:
+    """`doc_id`, `start`, `count`: runs of places where a string starts that also starts elsewhere.
+
+    An anchor with more than `most_kinds` different surroundings is too much for one sort; its
+    strings are counted one by one instead, spread over all tasks.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, 1, SLICE_BYTES):
@@ -106,54 +126,73 @@ def find_repeats(docs: DataFrame, size: int) -> DataFrame:
     repeated = alike.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("uses")).where("uses > 1").drop("uses")
     known = alike.join(repeated, "anchor")
     marked = stored(stretches.join(known, ["anchor", "content"]).select(
-        "doc_id", "start", "count", "anchor", (F.col("copies") > 1).alias("equal"),
+        "doc_id", "start", "count", "anchor", (F.col("copies") > 1).alias("equal"), (F.col("kinds") > most_kinds).alias("hot"),
         ((F.col("kinds") > 1) & (F.struct("doc_id", "start") == F.col("first"))).alias("sorted")), "repeated-anchors")
 
-    wanted = marked.where("sorted").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "anchor", "equal")).alias("parts"))
-    slices = max(1, math.ceil((marked.where("sorted").agg(F.sum("count")).first()[0] or 0) / 2_000_000))
+    wanted = marked.where("sorted").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "anchor", "equal", "hot")).alias("parts"))
+    strings, any_hot = marked.where("sorted").agg(F.sum("count"), F.max("hot")).first()
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in bounded(batches, 1, SLICE_BYTES // 4):
-            rows = [(d, p, unpack(t)[p["start"] : p["start"] + p["count"] + size - 1]) for d, t, ps in zip(*(c.to_pylist() for c in batch.columns)) for p in ps]
+            rows = [(d, p, t[p["start"] : p["start"] + p["count"] + size - 1])
+                    for d, t, ps in zip(*(c.to_pylist() for c in batch.columns)) for t in [unpack(t)] for p in ps]
             for i in range(0, len(rows), 4000):
                 ids, parts, texts = zip(*rows[i : i + 4000])
-                token = [((p["anchor"] + 2**63) * slices) >> 64 for p in parts]
-                yield pa.RecordBatch.from_pydict({"token_range": pa.array(token, pa.int32()), "doc_id": pa.array(ids, pa.int64()), "start": pa.array([p["start"] for p in parts], pa.int64()),
-                                                  "equal": [p["equal"] for p in parts], "text": pa.array(texts, pa.binary())})
-
-    def sort(table: pa.Table) -> pa.Table:
-        hashes, each = [], []
-        for chunk in table.column("text").chunks:
-            for t in chunk:
-                found = string_hashes(np.frombuffer(t.as_buffer(), np.uint8), size, 1)[0]
-                hashes.append(found)
-                each.append(len(found))
-        hashes, row = np.concatenate(hashes), np.repeat(np.arange(len(each)), each)
-        place = np.arange(len(hashes)) - (np.cumsum(each) - each)[row]
-        order = np.argsort(hashes, kind="stable")
-        agree = hashes[order][1:] == hashes[order][:-1]
-        repeat = np.zeros(len(hashes), np.bool_)
-        repeat[order[1:][agree]] = repeat[order[:-1][agree]] = True
-        repeat &= ~np.array(table.column("equal").to_pylist(), np.bool_)[row]  # those are known to repeat
-        edge = np.flatnonzero(repeat & ~np.concatenate([[False], repeat[:-1] & (row[1:] == row[:-1])]))
-        stop = np.flatnonzero(repeat & ~np.concatenate([repeat[1:] & (row[1:] == row[:-1]), [False]]))
-        return pa.table({"doc_id": table.column("doc_id").combine_chunks().take(pa.array(row[edge])),
-                         "start": table.column("start").to_numpy()[row[edge]] + place[edge], "count": stop - edge + 1})
-
-    found = (packed(docs).join(wanted, "doc_id").mapInArrow(suffixes, "token_range int, doc_id bigint, start bigint, equal boolean, text binary")
-             .groupBy("token_range").applyInArrow(sort, "doc_id bigint, start bigint, count bigint"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in (*((([p[k] for p in parts]), t) for k, t in (("anchor", pa.int64()), ("hot", pa.bool_()), ("start", pa.int64()), ("equal", pa.bool_()))),
+                                                 (ids, pa.int64()), (texts, pa.binary()))], ["anchor", "hot", "start", "equal", "doc_id", "text"])
+
+    def suffixes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each string: its hash, its row, and its place in the row's text."""
+        each = pc.binary_length(table.column("text")).to_numpy().astype(np.int64) - size + 1
+        hashes = []
+        for i in range(0, len(each), 2000):
+            data = np.frombuffer(b"".join(table.column("text").slice(i, 2000).to_pylist()), np.uint8)
+            count = each[i : i + 2000]
+            hashes.append(gather(string_hashes(data, size, 1)[0], offsets(count + size - 1)[:-1], count))
+        return np.concatenate(hashes), np.repeat(np.arange(len(each)), each), np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "anchor"):
+            hashes, row, place = suffixes(table)
+            order = np.argsort(hashes, kind="stable")
+            agree = hashes[order][1:] == hashes[order][:-1]
+            repeat = np.zeros(len(hashes), np.bool_)
+            repeat[order[1:][agree]] = repeat[order[:-1][agree]] = True
+            repeat &= ~table.column("equal").to_numpy()[row]  # those are known to repeat
+            joined = repeat[1:] & repeat[:-1] & (row[1:] == row[:-1])
+            edge = np.flatnonzero(repeat & ~np.concatenate([[False], joined]))
+            stop = np.flatnonzero(repeat & ~np.concatenate([joined, [False]]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (table.column("doc_id").to_numpy()[row[edge]], table.column("start").to_numpy()[row[edge]] + place[edge], stop - edge + 1)],
+                                             ["doc_id", "start", "count"])
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 2000):
+                table = pa.Table.from_batches([batch.slice(i, 2000)])
+                hashes, row, place = suffixes(table)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (table.column("doc_id").to_numpy()[row], table.column("start").to_numpy()[row] + place,
+                                                                        table.column("equal").to_numpy()[row], hashes.view(np.int64))], ["doc_id", "start", "equal", "string"])
+
+    texts = packed(docs).join(wanted, "doc_id").mapInArrow(surroundings, "anchor bigint, hot boolean, start bigint, equal boolean, doc_id bigint, text binary")
+    found = (texts.where("not hot").repartitionByRange(max(1, math.ceil((strings or 0) / 2_000_000)), "anchor").sortWithinPartitions("anchor")
+             .mapInArrow(sort, "doc_id bigint, start bigint, count bigint"))
+    if any_hot:
+        single = stored(texts.where("hot").mapInArrow(spread, "doc_id bigint, start bigint, equal boolean, string bigint"), "strings")
+        again = single.groupBy("string").count().where("count > 1").select("string")
+        found = found.union(single.where("not equal").join(again, "string").select("doc_id", "start", F.lit(1).cast("long")))
     return marked.where("equal").select("doc_id", "start", "count").union(found)
 
 
-def remove_repeats(docs: DataFrame, size: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 400, most_kinds: int = 4000) -> DataFrame:
     """`doc_id`, `kept` (the remaining bytes), `n_bytes`, `n_removed`, `n_spans` of each document.
 
     Removes every byte covered by a string of `size` bytes that also starts anywhere else, in the
     same document or another; strings don't reach across documents. All copies go. A null text is
     empty. doc_id must be unique. A document is held by one task at a time, whatever its length.
     """
-    runs = find_repeats(docs, size).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("runs"))
+    runs = find_repeats(docs, size, most_kinds).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress

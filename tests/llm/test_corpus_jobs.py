@@ -1,5 +1,8 @@
 """The operators on a few made-up documents with nulls, empty texts, copies and clashing columns."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from telefeat.llm.decontaminate import measure_contamination
@@ -26,6 +29,28 @@ def test_repeats_are_cut(docs):
     assert got == {1: (b"", 1), 2: (b"", 1), 3: (b"start  end", 1), 4: (b"", 0), 5: (b"", 0), 6: (b"short text", 0)}
 
 
+def removed_by_counting(texts, size):
+    """What is left of each text, by counting every string of `size` bytes."""
+    seen = Counter(t[i : i + size] for t in texts for i in range(len(t) - size + 1))
+    left = []
+    for t in texts:
+        gone = {j for i in range(len(t) - size + 1) if seen[t[i : i + size]] > 1 for j in range(i, i + size)}
+        left.append(bytes(b for j, b in enumerate(t) if j not in gone))
+    return left
+
+
+@pytest.mark.parametrize("most_kinds", [1, 4000])
+def test_repeats_match_counting(spark, most_kinds):
+    draw = random.Random(5)
+    word = lambda n: "".join(draw.choice("abé ") for _ in range(n))
+    shared = [word(n) for n in (30, 60, 90, 400)]
+    texts = ["".join(draw.choice([word(draw.randrange(50)), draw.choice(shared), draw.choice(shared)[draw.randrange(25) :]]) for _ in range(draw.randrange(8)))
+             for _ in range(120)] + ["a" * 500, word(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, 40, most_kinds).collect()}
+    assert got == dict(enumerate(removed_by_counting([t.encode() for t in texts], 40)))
+
+
 def test_contamination(spark, docs):
     items = spark.createDataFrame([(7, LONG[:300]), (8, "short TEXT"), (9, None)], "item_id bigint, text string")
     got = {r.doc_id: (r.n_hit > 0, r["items"]) for r in measure_contamination(docs, items).collect()}
