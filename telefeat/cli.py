@@ -1,74 +1,41 @@
 """Command line: run one named job over a folder of source tables.
 
-    python -m telefeat <job> <base_dir> [--out PATH] [--show N]
+    python -m telefeat <job> <base_dir> [--out PATH] [--show N] [--state PATH]
 
 Without ``--out`` the first rows are printed; with it the result is written as Parquet.
+Jobs that continue from earlier runs keep their ledger, appended rows or checkpoints under ``--state``.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
-from telefeat.plans import audits, churn, estimates, exports, features, landing, ledger, maintenance, quality
+from telefeat.plans import (
+    audits,
+    churn,
+    drift,
+    estimates,
+    exports,
+    features,
+    history,
+    landing,
+    ledger,
+    maintenance,
+    quality,
+    refresh,
+    store,
+)
 from telefeat.streaming import billing as billing_streams
 from telefeat.streaming import changes, export
 
+MODULES = (audits, churn, drift, estimates, exports, features, history, landing, ledger, maintenance, quality, refresh,
+           store, billing_streams, changes, export)
+# Every function <name>_job(spark, base_dir) of these modules is the job <name>.
 JOBS = {
-    "clean_subscriber": quality.clean_subscriber_job,
-    "clean_demographics": quality.clean_demographics_job,
-    "clean_device": quality.clean_device_job,
-    "clean_billing": quality.clean_billing_job,
-    "clean_usage_minutes": quality.clean_usage_minutes_job,
-    "clean_call_details": quality.clean_call_details_job,
-    "tied_latest_rows": audits.tied_latest_rows_job,
-    "export_fanout": audits.export_fanout_job,
-    "ignored_corrections": audits.ignored_corrections_job,
-    "repeat_export_rows": audits.repeat_export_rows_job,
-    "unmatched_devices": audits.unmatched_devices_job,
-    "customers_without_history": audits.customers_without_history_job,
-    "zero_filled_subscribers": audits.zero_filled_subscribers_job,
-    "pending_changes_per_table": audits.pending_changes_per_table_job,
-    "late_rows_missed_by_cursor": audits.late_rows_missed_by_cursor_job,
-    "period_grain_violations": audits.period_grain_violations_job,
-    "latest_billing": features.latest_billing_job,
-    "latest_usage": features.latest_usage_job,
-    "latest_calls": features.latest_calls_job,
-    "latest_device": features.latest_device_job,
-    "customer_features": features.customer_features_job,
-    "customer_features_full": features.customer_features_full_job,
-    "training_records": features.training_records_job,
-    "changed_customer_records": features.changed_customer_records_job,
-    "latest_period_per_customer": audits.latest_period_per_customer_job,
-    "changed_rows": audits.changed_rows_job,
-    "export_cursor": ledger.export_cursor_job,
-    "string_length_violations": quality.string_length_violations_job,
-    "missing_required_values": quality.missing_required_values_job,
-    "duplicate_ids": quality.duplicate_ids_job,
-    "orphan_child_rows": quality.orphan_child_rows_job,
-    "source_high_water_marks": audits.source_high_water_marks_job,
-    "data_quality_report": quality.data_quality_report_job,
-    "cursor_regressions": ledger.cursor_regressions_job,
-    "audit_time_anomalies": audits.audit_time_anomalies_job,
-    "incremental_export": exports.incremental_export_job,
-    "full_export": exports.full_export_job,
-    "replay_exports": exports.replay_exports_job,
-    "training_records_text": exports.training_records_text_job,
-    "conform_billing_landing": landing.conform_billing_landing_job,
-    "billing_landing_rejects": landing.billing_landing_rejects_job,
-    "ingest_billing_landing": landing.ingest_billing_landing_job,
-    "cascade_delete_preview": maintenance.cascade_delete_preview_job,
-    "cascade_delete_customers": maintenance.cascade_delete_customers_job,
-    "merge_billing_versions": maintenance.merge_billing_versions_job,
-    "source_snapshot": maintenance.source_snapshot_job,
-    "approx_changed_customers": estimates.approx_changed_customers_job,
-    "approx_customers_per_period": estimates.approx_customers_per_period_job,
-    "approx_usage_quantiles": estimates.approx_usage_quantiles_job,
-    "continuous_export": export.continuous_export_job,
-    "streaming_changed_customers": changes.streaming_changed_customers_job,
-    "streaming_billing_ingest": billing_streams.streaming_billing_ingest_job,
-    "streaming_latest_billing": billing_streams.streaming_latest_billing_job,
-    "churn_model_training": churn.churn_model_training_job,
+    name.removesuffix("_job"): job
+    for module in MODULES for name, job in vars(module).items() if name.endswith("_job")
 }
 
 
@@ -79,12 +46,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None)
+    parser.add_argument("--state", help="lasting folder from which the next run continues")
     args = parser.parse_args(argv)
+    job = JOBS[args.job]
+    if args.state and "state_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no state")
 
     from telefeat.session import build_session
 
     spark = build_session(args.master or "local[*]")
-    df = JOBS[args.job](spark, args.base_dir)
+    df = job(spark, args.base_dir, **({"state_dir": args.state} if args.state else {}))
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

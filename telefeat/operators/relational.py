@@ -1,17 +1,17 @@
 """Relational building blocks of the export: latest rows per key, cursor filters, wide joins.
 
-Latest rows are found with a grouped maximum joined back on (key, date) rather than a window
-partitioned by the key. The aggregate combines map-side, so a customer holding a large share of
-a table costs nothing extra there, and the join hashes on the date as well as the key, which
-spreads such a customer's history over many tasks. A cursor filter on the joined table is pushed
-into its scan while the maxima are still taken over the whole table.
+Without a cursor, latest rows are those of rank 1 per key: Spark drops lower ranks in every input
+partition before the shuffle, so one scan and one shuffle of about a row per key are enough, and a
+customer holding a large share of a table sends only its latest rows. With a cursor, a grouped maximum
+is joined back on (key, date) instead: the cursor filter is pushed into the scan of the joined table
+while the maxima are still taken over the whole table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telefeat.functions.columns import cursor_literal
@@ -38,8 +38,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
 
     Ties all survive, and so do exact repeats. Rows with a NULL key or date never qualify.
     """
-    maxima = max_per_key(df, keys, order_col)
-    return df.join(maxima, on=[*keys, order_col], how="left_semi")
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(order_col))
+    return (
+        df.where(not_null(*keys, order_col))
+        .withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
+    )
 
 
 def changed_since(df: DataFrame, since: str | None, ts_col: str = "updated_at") -> DataFrame:
@@ -52,7 +55,10 @@ def changed_since(df: DataFrame, since: str | None, ts_col: str = "updated_at")
 def latest_changed(df: DataFrame, keys: Sequence[str], order_col: str, since: str | None,
                    ts_col: str = "updated_at") -> DataFrame:
     """Latest rows per key, then the cursor test on the winners (never the other way round)."""
-    return changed_since(latest_per_key(df, keys, order_col), since, ts_col)
+    if since is None:
+        return latest_per_key(df, keys, order_col)
+    maxima = max_per_key(df, keys, order_col)
+    return changed_since(df, since, ts_col).join(maxima, on=[*keys, order_col], how="left_semi")
 
 
 def project_features(df: DataFrame, mapping: Sequence[tuple[str, str]],
@@ -79,11 +85,6 @@ def attach(base: DataFrame, others: Sequence[DataFrame], on: str = "customer_id"
     return out
 
 
-def high_water_mark(df: DataFrame, ts_col: str = "updated_at", alias: str = "high_water_mark") -> DataFrame:
-    """One row: the greatest non-NULL value of ``ts_col`` (NULL for no rows)."""
-    return df.agg(F.max(ts_col).alias(alias))
-
-
 def order_by_update(df: DataFrame, ts_col: str = "updated_at") -> DataFrame:
     """Ascending by update time, NULLs last (a range-partitioned sort, no single task)."""
     return df.orderBy(F.asc_nulls_last(ts_col))

@@ -15,20 +15,19 @@ from pyspark.sql.types import StringType, StructType
 
 from telefeat.session import ensure_checkpoint_dir
 
+# Repeated keys are broadcast up to this number (some 10 MB).
+BROADCAST_KEYS = 500_000
+AUDIT_COLUMNS = ("created_at", "updated_at")
+
 
 def over_length(df: DataFrame, limits: Mapping[str, int], table_name: str) -> DataFrame:
     """One row per value longer than its column's limit, counted in characters, untrimmed."""
-    parts = [
-        df.where(F.length(F.col(c)) > n).select(
-            F.lit(table_name).alias("table_name"), F.col("id"), F.lit(c).alias("column_name"),
-            F.length(F.col(c)).cast("int").alias("length"),
-        )
+    found = F.array(*[
+        F.when(F.length(c) > n, F.struct(F.lit(c).alias("column_name"), F.length(c).cast("int").alias("length")))
         for c, n in limits.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ])
+    return df.where(any_over_length(limits)).select(
+        F.lit(table_name).alias("table_name"), "id", F.inline(F.array_compact(found)))
 
 
 def any_over_length(limits: Mapping[str, int]) -> Column:
@@ -40,16 +39,9 @@ def any_over_length(limits: Mapping[str, int]) -> Column:
 
 def check_not_null(df: DataFrame, cols: Sequence[str], table_name: str) -> DataFrame:
     """One row per row and required column that is NULL."""
-    parts = [
-        df.where(F.col(c).isNull()).select(
-            F.lit(table_name).alias("table_name"), F.col("id"), F.lit(c).alias("column_name")
-        )
-        for c in cols
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
+    return df.where(any_null(cols)).select(
+        F.lit(table_name).alias("table_name"), "id", F.explode(F.array_compact(found)).alias("column_name"))
 
 
 def any_null(cols: Sequence[str]) -> Column:
@@ -59,18 +51,28 @@ def any_null(cols: Sequence[str]) -> Column:
     return cond
 
 
+def repeated_keys(df: DataFrame, key: str = "id") -> DataFrame:
+    """Key values held by two or more rows (NULL is one value), found from the key column alone.
+
+    They are stored and counted, and broadcast to their users only when there are few.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = df.groupBy(F.col(key).alias("_repeated")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows >= 2")
+    keys = keys.select("_repeated").checkpoint()
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def check_primary_key(df: DataFrame, key: str = "id") -> DataFrame:
     """Key values held by two or more rows: ``copies`` rows, ``versions`` distinct rows.
 
-    Exact repeats are combined first (map-side), so a key with many identical copies is cheap.
-    NULL keys form one group.
+    Only rows with a repeated key are compared as a whole. Exact repeats are combined first
+    (map-side), so a key with many identical copies is cheap. NULL keys form one group.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        per_row.groupBy(key)
-        .agg(F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("copies") >= 2)
+    per_row = (
+        df.join(repeated_keys(df, key), F.col(key).eqNullSafe(F.col("_repeated")), "left_semi")
+        .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     )
+    return per_row.groupBy(key).agg(F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions"))
 
 
 def check_foreign_key(child: DataFrame, parent_keys: DataFrame, on: str = "customer_id") -> DataFrame:
@@ -86,30 +88,34 @@ def flag_parent(child: DataFrame, parent_keys: DataFrame, on: str = "customer_id
 
 
 def validate(df: DataFrame, rules: Sequence[tuple[str, Column]], key: str = "id",
-             ) -> tuple[DataFrame, DataFrame]:
+             repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a table into (valid, rejected) rows.
 
     ``rules`` are (name, breaks) pairs in priority order. Rows breaking a rule are rejected
     with the first rule they break. Exact repeats of a passing row count once; a key held by two
     or more different passing rows is a conflict and all of its rows are rejected with rule
-    ``key_conflict``. ``valid`` has one row per remaining key, values unchanged.
+    ``key_conflict``. ``valid`` has one row per remaining key, values unchanged. Whole rows are compared
+    only where a key is repeated; ``repeated`` gives those keys if the caller has a cheaper way to them.
     """
     cols = df.columns
     rule = F.lit(None).cast("string")
     for name, breaks in reversed(rules):
         rule = F.when(breaks, F.lit(name)).otherwise(rule)
     tagged = df.withColumn("_rule", rule)
+    repeated = repeated_keys(df, key) if repeated is None else repeated
+    same = F.col(key).eqNullSafe(F.col("_repeated"))
     passing = tagged.where(F.col("_rule").isNull()).select(*cols)
     versions = (
-        passing.dropDuplicates()
+        passing.join(repeated, same, "left_semi").dropDuplicates()
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_versions"), F.any_value(F.struct(*cols)).alias("_row"))
     )
-    valid = versions.where(F.col("_versions") == 1).select("_row.*")
-    conflicts = versions.where(F.col("_versions") > 1).select(key)
+    valid = passing.join(repeated, same, "left_anti").unionByName(
+        versions.where("_versions = 1").select("_row.*"))
     rejected = tagged.where(F.col("_rule").isNotNull()).select(*cols, F.col("_rule").alias("rule"))
     rejected = rejected.unionByName(
-        passing.join(conflicts, key, "left_semi").select(*cols).withColumn("rule", F.lit("key_conflict"))
+        passing.join(versions.where("_versions > 1").select(F.col(key).alias("_repeated")), same, "left_semi")
+        .withColumn("rule", F.lit("key_conflict"))
     )
     return valid, rejected
 
@@ -157,7 +163,7 @@ def assign_ids(df: DataFrame, order_col: str, start: Column | int, id_col: str =
 
 
 def stamp_audit_columns(df: DataFrame, now: Column | str | None = None,
-                        cols: Sequence[str] = ("created_at", "updated_at")) -> DataFrame:
+                        cols: Sequence[str] = AUDIT_COLUMNS) -> DataFrame:
     """Adds absent audit columns set to ``now``; a present column, NULLs included, is kept."""
     if now is None:
         stamp = F.localtimestamp()
@@ -210,16 +216,23 @@ def conform_to(df: DataFrame, schema: StructType) -> DataFrame:
     ])
 
 
+def column_definition(spec, name: str, dtype) -> str:
+    """A column as declared: text with its limit, audit times defaulting to the insert time."""
+    limit = spec.text_limits.get(name)
+    kind = f"varchar({limit})" if limit else dtype.simpleString()
+    return f"`{name}` {kind}" + (" DEFAULT localtimestamp()" if name in AUDIT_COLUMNS else "")
+
+
 def create_tables(spark: SparkSession, namespace: str, location: str, specs) -> list[str]:
     """Create the tables (parent first) as external Parquet tables; reruns change nothing.
 
     Each table is declared over ``<location>/<name>``, so rows already stored there survive a
-    rerun, in this session or a later one.
+    rerun, in this session or a later one. Inserts of text beyond its declared limit fail.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     names = []
     for spec in specs:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+        cols = ", ".join(column_definition(spec, f.name, f.dataType) for f in spec.schema.fields)
         path = f"{location.rstrip('/')}/{spec.name}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {namespace}.{spec.name} ({cols}) USING parquet "

@@ -1,102 +1,107 @@
-"""Train a churn model on the exported training records.
+"""Predict which subscribers cancel, from their exported records.
 
-The export carries no label, so one is derived from billing: a subscriber has churned when its
-last billed period lies before the newest period billed to anyone. Each zero-filled record (with
-its customer id) gets its subscriber's label, and a logistic regression is fitted with Spark ML
-on a random split; the held-out rows measure it. Everything runs distributed: the label is one
-aggregation, the features one projection, and the model is trained by Spark's optimiser.
+Each remaining subscriber's records as known at a date are labelled with whether it cancelled in the
+quarter that follows. A boosted tree model learns from one record per subscriber. Free text is hashed
+into a fixed number of slots, so the model's width does not grow with the data.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from telefeat.functions.columns import fill_zero
-from telefeat.plans.features import customer_features
+from telefeat.plans.features import as_known_at, customer_features
 from telefeat.session import work_dir
 from telefeat.sources.tables import SourceTables, load_sources
 from telefeat.specs import CURSOR_COLUMN
 
-TEXT_FEATURES = 512  # slots that all text values share, however many different ones there are
-# Text features used as categories; other text is free-form and left out.
-CATEGORICAL = ("ServiceArea", "CreditRating", "PrizmCode", "Occupation", "MaritalStatus", "Homeownership")
+QUARTER_START, QUARTER_END = dt.date(2025, 1, 1), dt.date(2025, 3, 31)
+TEXT_SLOTS = 64  # that all text values share, however many different ones there are
 
 
-def churn_labels(tables: SourceTables) -> DataFrame:
-    """Per billed customer: 1.0 when its last billed period precedes the newest one overall."""
-    billing = tables["billing"].where(F.col("customer_id").isNotNull() & F.col("period_date").isNotNull())
-    newest = billing.agg(F.max("period_date")).scalar()
-    return (
-        billing.groupBy("customer_id").agg(F.max("period_date").alias("last_period"))
-        .select("customer_id", (F.col("last_period") < newest).cast("double").alias("label"))
-    )
+def churn_training_set(tables: SourceTables, start: dt.date = QUARTER_START, end: dt.date = QUARTER_END) -> DataFrame:
+    """Zero-filled records as known at the start of ``start``, with ``churned``: cancelled from start to end.
 
+    Subscribers who cancelled earlier are left out. A subscriber's first cancellation day counts.
+    """
+    feats = customer_features(as_known_at(tables, f"{start}T00:00:00"), None).drop(CURSOR_COLUMN)
+    ends = (
+        tables["cancellation"].where("customer_id is not null and cancelled_on is not null")
+        .groupBy("customer_id").agg(F.min("cancelled_on").alias("_end"))
+    )
+    churned = F.coalesce(F.col("_end") <= F.lit(end), F.lit(False))
+    remaining = feats.join(ends, "customer_id", "left").where(F.col("_end").isNull() | (F.col("_end") >= F.lit(start)))
+    return fill_zero(remaining.withColumn("churned", churned).drop("_end"), keep=("customer_id", "churned"))
 
-def labelled_records(tables: SourceTables) -> DataFrame:
-    """Zero-filled records with key and label; flags become 0/1 numbers for the model."""
-    feats = customer_features(tables, None, keep_key=True).drop(CURSOR_COLUMN)
-    filled = fill_zero(feats, booleans="typed", keep=("customer_id",))
-    def prepared(f):
-        if isinstance(f.dataType, StringType):
-            # Case and padding variants are one category; blank text is its own category.
-            norm = F.lower(F.trim(F.col(f.name)))
-            return F.when(norm == "", F.lit("(blank)")).otherwise(norm).alias(f.name)
-        if f.name == "customer_id":
-            return F.col(f.name)
-        return F.col(f.name).cast("double").alias(f.name)
 
-    numeric = filled.select(*[prepared(f) for f in filled.schema.fields])
-    return numeric.join(churn_labels(tables), "customer_id", "inner")
+def one_per_customer(records: DataFrame) -> DataFrame:
+    """One record per subscriber, the greatest in column order, so that reruns choose the same; ``label`` is 0 or 1."""
+    chosen = records.groupBy("customer_id").agg(F.max(F.struct(*[c for c in records.columns if c != "customer_id"])).alias("r"))
+    return chosen.select("customer_id", "r.*").withColumn("label", F.col("churned").cast("double")).drop("churned")
 
 
 def churn_pipeline(records: DataFrame) -> Pipeline:
-    numeric = [f.name for f in records.schema.fields
-               if f.name not in ("customer_id", "label") and not isinstance(f.dataType, StringType)]
-    hasher = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="hashed", numFeatures=TEXT_FEATURES)
-    assembler = VectorAssembler(inputCols=[*numeric, "hashed"],
-                                outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[hasher, assembler, scaler, model])
-
-
-def train_churn_model(tables: SourceTables, test_fraction: float = 0.2, seed: int = 7,
-                      ) -> tuple[PipelineModel, DataFrame]:
-    """Fit on most customers; returns the stored model and held-out metrics as rows (metric, value).
-
-    Each customer counts once and belongs to one side of the split, by a hash of its id. The fitted
-    pipeline is saved and loaded again: the copy lacks the training summary, which holds the session
-    and can't be sent to tasks.
-    """
-    records = labelled_records(tables).dropDuplicates(["customer_id"]).persist()
-    try:
-        held_out = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(1000)) < int(1000 * test_fraction)
-        train, test = records.where(~held_out), records.where(held_out)
-        path = f"{work_dir(tables.spark, 'churn_model')}/model"
-        churn_pipeline(records).fit(train).save(path)
-        model = PipelineModel.load(path)
-        scored = model.transform(test).select("label", "rawPrediction", "prediction").persist()
-        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-        accuracy = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(scored)
-        scored.unpersist()
-        counts = test.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
-        train_rows = train.count()
-    finally:
-        records.unpersist()
-    spark = tables.spark
-    metrics = spark.createDataFrame(
-        [("heldout_auc", float(auc)), ("heldout_accuracy", float(accuracy)),
-         ("heldout_majority_accuracy", float(max(counts["rate"] or 0.0, 1 - (counts["rate"] or 0.0)))),
-         ("heldout_rows", float(counts["n"])), ("train_rows", float(train_rows))],
-        "metric string, value double",
-    )
-    return model, metrics
+    fields = [f for f in records.schema.fields if f.name not in ("customer_id", "label")]
+    text = [f.name for f in fields if isinstance(f.dataType, StringType)]
+    numbers = [f.name for f in fields if f.name not in text]
+    return Pipeline(stages=[
+        FeatureHasher(inputCols=text, outputCol="hashed", numFeatures=TEXT_SLOTS),
+        VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
+        GBTClassifier(maxIter=30, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, seed=7),
+    ])
+
+
+def fit_stored(records: DataFrame) -> PipelineModel:
+    """Fit, save and load the model: the loaded copy holds no reference to the session."""
+    path = f"{work_dir(records.sparkSession, 'churn_model')}/model"
+    churn_pipeline(records).fit(records).save(path)
+    return PipelineModel.load(path)
+
+
+def train_churn_model(tables: SourceTables, test_fraction: float = 0.2, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
+    """Fit on most subscribers; returns the model and its metrics on the others as rows (metric, value)."""
+    records = one_per_customer(churn_training_set(tables)).persist()
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(1000)) < int(1000 * test_fraction)
+    train, test = records.where(~held_out), records.where(held_out)
+    model = fit_stored(train)
+    scored = model.transform(test).select("label", "rawPrediction", "prediction").persist()
+    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    accuracy = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(scored)
+    counts = test.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
+    metrics = [
+        ("heldout_auc", float(auc)), ("heldout_accuracy", float(accuracy)),
+        ("heldout_majority_accuracy", float(max(counts["rate"] or 0.0, 1 - (counts["rate"] or 0.0)))),
+        ("heldout_rows", float(counts["n"])), ("train_rows", float(train.count())),
+    ]
+    scored.unpersist()
+    records.unpersist()
+    return model, tables.spark.createDataFrame(metrics, "metric string, value double")
+
+
+def churn_scores(tables: SourceTables) -> DataFrame:
+    """Each remaining subscriber's risk, 0 to 1, learned from who cancelled in the past quarter."""
+    records = one_per_customer(churn_training_set(tables)).persist()
+    if records.select("label").distinct().count() < 2:  # nothing to tell apart: everyone's risk is the same
+        return records.where("label = 0").select("customer_id", F.lit(0.0).alias("churn_score"))
+    scored = fit_stored(records).transform(records.where("label = 0"))
+    return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_score"))
+
+
+def churn_training_set_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return churn_training_set(load_sources(spark, base_dir))
+
+
+def churn_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return churn_scores(load_sources(spark, base_dir))
 
 
 def churn_model_training_job(spark: SparkSession, base_dir: str) -> DataFrame:

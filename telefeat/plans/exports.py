@@ -22,7 +22,7 @@ from telefeat.plans.audits import run_totals
 from telefeat.plans.features import AUDIT_CURSOR, customer_features, training_records
 from telefeat.plans.ledger import read_cursor
 from telefeat.plans.replay import replay_in_one_pass
-from telefeat.session import work_dir
+from telefeat.session import state_folder, work_dir
 from telefeat.sources.csv_export import export_path, read_csv_text, write_csv
 from telefeat.sources.tables import SourceTables, load_sources, table_path
 from telefeat.specs import (
@@ -226,14 +226,14 @@ def export_text(tables: SourceTables, path: str, since: str | None = AUDIT_CURSO
 # Entry points over a base folder of tables; outputs go to a new folder under the session's
 # shared checkpoint folder.
 
-def incremental_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = work_dir(spark, "incremental_export")
+def incremental_export_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    out = state_folder(spark, "incremental_export", state_dir)
     ledger = ExportLedger(spark, f"{out}/ledger", [table_path(base_dir, "export_ledger")])
     return incremental_export(load_sources(spark, base_dir), ledger, f"{out}/exports")
 
 
-def full_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = work_dir(spark, "full_export")
+def full_export_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    out = state_folder(spark, "full_export", state_dir)
     ledger = ExportLedger(spark, f"{out}/ledger", [table_path(base_dir, "export_ledger")])
     return full_export(load_sources(spark, base_dir), ledger, f"{out}/exports")
 

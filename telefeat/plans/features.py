@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telefeat.functions.columns import fill_zero, negate_flag
+from telefeat.functions.columns import cursor_literal, fill_zero, negate_flag
 from telefeat.operators.relational import (
     attach,
     changed_since,
     distinct_keys,
     drop_control_columns,
     latest_changed,
-    latest_per_key,
     order_by_update,
     project_features,
     union_all,
@@ -135,17 +134,16 @@ def changed_customer_records(tables: SourceTables, since: str = AUDIT_CURSOR) ->
     return fill_zero(feats.drop(CURSOR_COLUMN), keep=("customer_id",))
 
 
-def history_latest(tables: SourceTables, name: str) -> DataFrame:
-    """Latest rows (no cursor) with a uniform ``row_date`` column."""
-    spec = SPECS[name]
-    return latest_per_key(tables[name], ["customer_id"], spec.date_col).withColumn(
-        "row_date", F.col(spec.date_col)
-    )
+def as_known_at(tables: SourceTables, moment: str) -> SourceTables:
+    """The six tables cut down to the rows inserted at or before a moment."""
+    return tables.mapped(lambda _name, df: df.where(F.col("created_at") <= cursor_literal(moment)),
+                         [s.name for s in SOURCE_TABLES])
 
 
 __all__ = [
     "AUDIT_CURSOR",
     "HISTORY_TABLES",
+    "as_known_at",
     "changed_customer_ids",
     "changed_customer_records",
     "customer_features",

@@ -24,10 +24,9 @@ from telefeat.functions.parsing import (
     parse_fields,
 )
 from telefeat.operators.relational import distinct_keys
-from telefeat.operators.rules import assign_ids
-from telefeat.session import work_dir
+from telefeat.operators.rules import assign_ids, stamp_audit_columns
+from telefeat.session import state_folder, work_dir
 from telefeat.sources.tables import SourceTables, load_sources, read_table
-from telefeat.specs import BILLING
 
 # Feed fields in the order their problems are reported, with billing's declared types.
 FIELDS = (
@@ -101,10 +100,9 @@ def ingest(tables: SourceTables, appended_path: str, quarantine_path: str,
     except AnalysisException:
         max_id = tables["billing"].agg(F.max("id"))
     start = F.coalesce(max_id.scalar(), F.lit(0))
-    stamped = assign_ids(valid, "line_id", start).select(
+    stamped = stamp_audit_columns(assign_ids(valid, "line_id", start), run_ts.isoformat()).select(
         "id", "customer_id", "period_date", "monthly_revenue", "total_recurring_charge",
-        "perc_change_revenues", F.lit(run_ts.isoformat()).cast("timestamp_ntz").alias("created_at"),
-        "updated_at", "line_id",
+        "perc_change_revenues", "created_at", "updated_at", "line_id",
     )
     quarantine = rejects.select("line_id", "column_name", "problem", "raw_value").unionByName(orphans)
     quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/{run}")
@@ -112,13 +110,6 @@ def ingest(tables: SourceTables, appended_path: str, quarantine_path: str,
     return spark.read.parquet(batch)
 
 
-def billing_with_appends(spark: SparkSession, base_dir: str, appended_path: str) -> DataFrame:
-    """billing as readers see it: the stored table plus every appended feed row."""
-    billing = read_table(spark, base_dir, "billing")
-    appended = spark.read.parquet(appended_path).select(*BILLING.columns)
-    return billing.unionByName(appended)
-
-
 def conform_billing_landing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "conform_billing_landing")
     ok_path, _ = write_conformed(read_table(spark, base_dir, "billing_landing"), out)
@@ -129,6 +120,6 @@ def billing_landing_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame
     return conform(read_table(spark, base_dir, "billing_landing"))[1]
 
 
-def ingest_billing_landing_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = work_dir(spark, "ingest_billing_landing")
+def ingest_billing_landing_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    out = state_folder(spark, "ingest_billing_landing", state_dir)
     return ingest(load_sources(spark, base_dir), f"{out}/billing_appended", f"{out}/quarantine")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telefeat.operators.relational import distinct_keys, union_all
-from telefeat.operators.rules import cascade_delete
+from telefeat.operators.rules import cascade_delete, repeated_keys
 from telefeat.session import work_dir
 from telefeat.sources.tables import SourceTables, load_sources
 from telefeat.specs import SOURCE_TABLES, SPECS
@@ -81,9 +81,13 @@ def cascade_delete_customers(tables: SourceTables, root: str) -> DataFrame:
     spark = tables.spark
     version = f"v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     ids = deletion_ids(tables["deletion_requests"])
-    for spec in SOURCE_TABLES:
+
+    def rewrite(spec) -> None:
         kept = cascade_delete(tables[spec.name], ids, spec.customer_col)
         kept.write.mode("overwrite").parquet(f"{root}/{version}/{spec.name}")
+
+    with ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
+        list(pool.map(rewrite, SOURCE_TABLES))
     spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "version string, committed_at timestamp_ntz",
@@ -106,18 +110,21 @@ def merge_versions(df: DataFrame, key: str = "id", ts_col: str = "updated_at") -
     """Upsert by key: each key ends with its newest version.
 
     Exact repeats are one version; a NULL time is older than any time. When two or more different
-    versions share the newest time the winner is undefined and the key is left out.
+    versions share the newest time the winner is undefined and the key is left out. Rows whose key
+    occurs once pass without a shuffle.
     """
-    distinct = df.dropDuplicates()
+    repeated = repeated_keys(df, key)
+    same = F.col(key).eqNullSafe(F.col("_repeated"))
     w = Window.partitionBy(key)
-    ranked = distinct.withColumn(
+    ranked = df.join(repeated, same, "left_semi").dropDuplicates().withColumn(
         "_rank", F.rank().over(w.orderBy(F.col(ts_col).desc_nulls_last()))
     ).where(F.col("_rank") == 1)
-    return (
+    merged = (
         ranked.withColumn("_winners", F.count(F.lit(1)).over(w))
         .where(F.col("_winners") == 1)
         .drop("_rank", "_winners")
     )
+    return df.join(repeated, same, "left_anti").unionByName(merged)
 
 
 def write_merged_billing(tables: SourceTables, path: str) -> DataFrame:
@@ -162,5 +169,3 @@ def merge_billing_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return source_snapshot(load_sources(spark, base_dir), work_dir(spark, "source_snapshot"))
-
-

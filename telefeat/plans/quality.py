@@ -18,6 +18,7 @@ from telefeat.operators.rules import (
     check_primary_key,
     flag_parent,
     over_length,
+    repeated_keys,
     validate,
 )
 from telefeat.session import work_dir
@@ -44,7 +45,7 @@ def validate_table(tables: SourceTables, name: str) -> tuple[DataFrame, DataFram
     if spec.is_child:
         flagged = flag_parent(df, distinct_keys(tables["subscriber"], "id"))
         valid, rejected = validate(flagged.select(*spec.columns, "_has_parent"),
-                                   table_rules(spec, F.col("_has_parent")))
+                                   table_rules(spec, F.col("_has_parent")), repeated=repeated_keys(df))
         return valid.drop("_has_parent"), rejected.drop("_has_parent")
     return validate(df, table_rules(spec, None))
 
@@ -59,7 +60,7 @@ def write_validated(tables: SourceTables, name: str, out_dir: str) -> tuple[str,
     return valid_path, quarantine_path
 
 
-def clean_table_job(spark: SparkSession, base_dir: str, name: str, out_dir: str | None = None,
+def clean_table(spark: SparkSession, base_dir: str, name: str, out_dir: str | None = None,
                     ) -> DataFrame:
     """Validate one table, write it and its quarantine, and return the stored validated rows."""
     out_dir = out_dir or work_dir(spark, f"clean/{name}")
@@ -68,27 +69,27 @@ def clean_table_job(spark: SparkSession, base_dir: str, name: str, out_dir: str
 
 
 def clean_subscriber_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_table_job(spark, base_dir, "subscriber")
+    return clean_table(spark, base_dir, "subscriber")
 
 
 def clean_demographics_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_table_job(spark, base_dir, "demographics")
+    return clean_table(spark, base_dir, "demographics")
 
 
 def clean_device_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_table_job(spark, base_dir, "device")
+    return clean_table(spark, base_dir, "device")
 
 
 def clean_billing_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_table_job(spark, base_dir, "billing")
+    return clean_table(spark, base_dir, "billing")
 
 
 def clean_usage_minutes_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_table_job(spark, base_dir, "usage_minutes")
+    return clean_table(spark, base_dir, "usage_minutes")
 
 
 def clean_call_details_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_table_job(spark, base_dir, "call_details")
+    return clean_table(spark, base_dir, "call_details")
 
 
 def string_length_violations(tables: SourceTables) -> DataFrame:

@@ -59,3 +59,8 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's outputs."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/telefeat/{purpose}/{uuid.uuid4().hex}"
+
+
+def state_folder(spark: SparkSession, purpose: str, state_dir: str | None) -> str:
+    """A job's folder under the caller's lasting state folder; without one, a new work folder."""
+    return f"{state_dir.rstrip('/')}/{purpose}" if state_dir else work_dir(spark, purpose)

@@ -229,6 +229,18 @@ EXPORT_LEDGER = TableSpec(
     required=("job", "run_ts"),
 )
 
+CANCELLATION = TableSpec(
+    "cancellation",
+    _schema(
+        ("cancellation_id", BIGINT),
+        ("customer_id", BIGINT),
+        ("cancelled_on", DATE),
+        ("reason", TEXT),
+        ("recorded_at", TS),
+    ),
+    required=("cancellation_id",),
+)
+
 # The six source tables, parent first.
 SOURCE_TABLES: tuple[TableSpec, ...] = (
     SUBSCRIBER,
@@ -245,7 +257,7 @@ HISTORY_TABLES = (DEVICE, BILLING, USAGE_MINUTES, CALL_DETAILS)
 PERIOD_TABLES = (BILLING, USAGE_MINUTES, CALL_DETAILS)
 
 SPECS: dict[str, TableSpec] = {
-    s.name: s for s in (*SOURCE_TABLES, BILLING_LANDING, DELETION_REQUESTS, EXPORT_LEDGER)
+    s.name: s for s in (*SOURCE_TABLES, BILLING_LANDING, DELETION_REQUESTS, EXPORT_LEDGER, CANCELLATION)
 }
 
 # Export features of each history table: (source column, feature name), in the order the

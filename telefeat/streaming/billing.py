@@ -2,39 +2,25 @@
 
 The feed stream types each micro-batch with the same rules as the batch job and writes
 conforming rows and quarantined lines per batch. The latest-rows stream keeps, per customer, the
-newest period seen and the rows on it in the state store; only touched customers are emitted.
+newest period seen and all rows on it.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, DateType, StructField, StructType
 
 from telefeat.plans.landing import CONFORMED_COLUMNS, parse_lines
-from telefeat.session import work_dir
+from telefeat.session import state_folder
 from telefeat.specs import BILLING
-from telefeat.streaming.io import latest_publication, table_stream, trigger_options, write_batch
+from telefeat.streaming.io import table_stream, trigger_options, write_batch
+from telefeat.streaming.latest import LatestRows, source_rows
 
 LATEST_COLUMNS = (
     "id", "customer_id", "period_date", "monthly_revenue", "total_recurring_charge",
     "perc_change_revenues", "updated_at",
 )
-LATEST_ROW = StructType([f for f in BILLING.schema.fields if f.name in LATEST_COLUMNS])
-LATEST_STATE = StructType([
-    StructField("latest", DateType()),
-    StructField("rows", ArrayType(LATEST_ROW)),
-])
-
-# The state function runs in Python workers; ship this module's code with it so that executors
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def ingest_feed_stream(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str,
@@ -62,60 +48,41 @@ def ingest_feed_stream(spark: SparkSession, base_dir: str, out_dir: str, checkpo
     )
 
 
-def _advance_latest(key, batches, state):
-    """Merge a customer's new rows into its (latest date, rows on it) state; emit the result."""
-    if state.exists:
-        _, kept = state.get
-        held = pd.DataFrame([r.asDict() for r in kept], columns=list(LATEST_COLUMNS))
-    else:
-        held = pd.DataFrame(columns=list(LATEST_COLUMNS))
-    frames = [b[b["period_date"].notna()] for b in batches]
-    frames = [f for f in frames if len(f)]
-    if held.empty and not frames:
-        return
-    rows = pd.concat([held, *frames], ignore_index=True) if frames else held
-    latest = rows["period_date"].max()
-    rows = rows[rows["period_date"] == latest][list(LATEST_COLUMNS)]
-    plain = rows.astype(object).where(rows.notna(), None)
-    state.update((latest, [tuple(r) for r in plain.itertuples(index=False)]))
-    yield rows
-
-
-def latest_billing_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
-                          ) -> DataFrame:
-    """Streaming rows: the current latest-period billing rows of each touched customer."""
-    billing = table_stream(spark, base_dir, "billing", max_files_per_trigger)
-    return (
-        billing.where(F.col("customer_id").isNotNull())
-        .select(*LATEST_COLUMNS)
-        .groupBy("customer_id")
-        .applyInPandasWithState(_advance_latest, LATEST_ROW, LATEST_STATE, "update",
-                                GroupStateTimeout.NoTimeout)
-    )
-
-
-def maintain_latest_billing(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str,
+def maintain_latest_billing(spark: SparkSession, base_dir: str, state: str, checkpoint: str,
                             available_now: bool = True, interval: str | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Merge new billing rows into the latest rows stored under ``state``."""
+    store = LatestRows(spark, state, [BILLING])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            store.merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     return (
-        latest_billing_stream(spark, base_dir, max_files_per_trigger)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, out_dir, batch_id))
+        source_rows(spark, base_dir, [BILLING], max_files_per_trigger)
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
         .start()
     )
 
 
-def streaming_billing_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = work_dir(spark, "streaming_billing_ingest")
+def latest_billing_rows(spark: SparkSession, state: str) -> DataFrame:
+    store = LatestRows(spark, state, [BILLING])
+    return store.table(store.newest(), "billing").select(*LATEST_COLUMNS)
+
+
+def streaming_billing_ingest_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    root = state_folder(spark, "streaming_billing_ingest", state_dir)
     query = ingest_feed_stream(spark, base_dir, f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/out/conformed").select(*CONFORMED_COLUMNS)
 
 
-def streaming_latest_billing_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = work_dir(spark, "streaming_latest_billing")
-    query = maintain_latest_billing(spark, base_dir, f"{root}/latest", f"{root}/checkpoint")
-    query.awaitTermination()
-    return latest_publication(spark, f"{root}/latest").select(*LATEST_COLUMNS)
+def streaming_latest_billing_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    root = state_folder(spark, "streaming_latest_billing", state_dir)
+    maintain_latest_billing(spark, base_dir, f"{root}/latest", f"{root}/checkpoint").awaitTermination()
+    return latest_billing_rows(spark, f"{root}/latest")

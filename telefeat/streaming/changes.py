@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from telefeat.functions.columns import cursor_literal
 from telefeat.operators.relational import union_all
 from telefeat.plans.features import AUDIT_CURSOR
-from telefeat.session import work_dir
+from telefeat.session import state_folder
 from telefeat.specs import SOURCE_TABLES
 from telefeat.streaming.io import latest_publication, table_stream, trigger_options, write_batch
 
@@ -46,8 +46,8 @@ def track_changed_customers(spark: SparkSession, base_dir: str, out_dir: str, ch
     )
 
 
-def streaming_changed_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = work_dir(spark, "streaming_changed_customers")
+def streaming_changed_customers_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    root = state_folder(spark, "streaming_changed_customers", state_dir)
     query = track_changed_customers(spark, base_dir, f"{root}/counts", f"{root}/checkpoint")
     query.awaitTermination()
     return latest_publication(spark, f"{root}/counts").select("customer_id", "changes", "last_update")

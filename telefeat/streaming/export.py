@@ -1,62 +1,47 @@
 """Continuous export: republish complete records of every subscriber touched by new rows.
 
-The six tables are read as streams of new files; only their customer ids travel through the
-stream. Each micro-batch recomputes the complete, zero-filled records of the touched customers
-(latest rows chosen over everything stored, no cursor) and publishes them under its batch id.
-A customer's current records are those of its newest publication. There is no cursor to move
+The six tables are read as streams of new files. Each micro-batch is merged into the stored latest rows,
+and the complete, zero-filled records of its customers are built from those alone and published under its
+batch id. A customer's current records are those of its newest publication. There is no cursor to move
 backwards, and a late row is picked up by the batch that reads its file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telefeat.functions.columns import fill_zero
-from telefeat.operators.relational import union_all
 from telefeat.plans.features import customer_features, restrict_to_customers
-from telefeat.session import work_dir
-from telefeat.sources.tables import load_sources
+from telefeat.session import state_folder
+from telefeat.sources.tables import SourceTables
 from telefeat.specs import CURSOR_COLUMN, SOURCE_TABLES
-from telefeat.streaming.io import (
-    latest_publication,
-    table_stream,
-    trigger_options,
-    write_batch,
-)
+from telefeat.streaming.io import latest_publication, trigger_options, write_batch
+from telefeat.streaming.latest import LatestRows, source_rows
 
 
-def touched_customers(spark: SparkSession, base_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of customer ids, one per new source row (subscriber id or customer_id)."""
-    return union_all([
-        table_stream(spark, base_dir, s.name, max_files_per_trigger)
-        .select(F.col(s.customer_col).alias("customer_id"))
-        for s in SOURCE_TABLES
-    ])
-
-
-def current_records(spark: SparkSession, base_dir: str, ids: DataFrame) -> DataFrame:
-    """Complete zero-filled records, with the key, of the given customers."""
-    tables = restrict_to_customers(load_sources(spark, base_dir), ids)
-    feats = customer_features(tables, None, keep_key=True).drop(CURSOR_COLUMN)
-    return fill_zero(feats, keep=("customer_id",))
-
-
-def continuous_export(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str,
+def continuous_export(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str, state: str,
                       available_now: bool = True, interval: str | None = None,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the export stream; each micro-batch publishes to ``out_dir/batch_id=<n>``."""
+    """Start the export stream; each micro-batch publishes to ``out_dir/batch_id=<n>``.
+
+    ``checkpoint`` and ``state`` (the latest rows) belong together: keep both or neither.
+    """
+    store = LatestRows(spark, state, SOURCE_TABLES)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.where(F.col("customer_id").isNotNull()).distinct().persist()
+        batch = batch.persist()
         try:
-            write_batch(current_records(spark, base_dir, ids), out_dir, batch_id)
+            rows = store.merge(batch, batch_id)
+            ids = batch.where("customer_id is not null").select("customer_id").distinct()
+            tables = SourceTables.of(spark, **{s.name: store.table(rows, s.name) for s in SOURCE_TABLES})
+            feats = customer_features(restrict_to_customers(tables, ids), None).drop(CURSOR_COLUMN)
+            write_batch(fill_zero(feats, keep=("customer_id",)), out_dir, batch_id)
         finally:
-            ids.unpersist()
+            batch.unpersist()
 
     return (
-        touched_customers(spark, base_dir, max_files_per_trigger)
+        source_rows(spark, base_dir, SOURCE_TABLES, max_files_per_trigger)
         .writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
@@ -64,9 +49,8 @@ def continuous_export(spark: SparkSession, base_dir: str, out_dir: str, checkpoi
     )
 
 
-def continuous_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def continuous_export_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Drain the stream once and return every customer's current published records."""
-    root = work_dir(spark, "continuous_export")
-    query = continuous_export(spark, base_dir, f"{root}/published", f"{root}/checkpoint")
-    query.awaitTermination()
+    root = state_folder(spark, "continuous_export", state_dir)
+    continuous_export(spark, base_dir, f"{root}/published", f"{root}/checkpoint", f"{root}/latest").awaitTermination()
     return latest_publication(spark, f"{root}/published")

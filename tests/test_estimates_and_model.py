@@ -1,10 +1,11 @@
 """Estimates stay inside their error bounds; the churn model is measured on held-out rows."""
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from telefeat.operators.relational import changed_since, latest_per_key
-from telefeat.plans.churn import train_churn_model
+from telefeat.plans.churn import churn_scores, train_churn_model
 from telefeat.plans.estimates import approx_changed_customers, approx_customers_per_period, approx_latest_quantiles
 from telefeat.sources.tables import load_sources
 from telefeat.specs import PERIOD_TABLES, SOURCE_TABLES, SPECS
@@ -50,7 +51,19 @@ def test_churn_model_reports_held_out_metrics_after_an_observed_export(spark):
     observation = Observation("any")
     spark.range(3).observe(observation, F.count(F.lit(1)).alias("n")).count()
     assert observation.get["n"] == 3
-    _, metrics = train_churn_model(load_sources(spark, data_dir("sf0.01")))
+    _, metrics = train_churn_model(load_sources(spark, data_dir("sf0.1")))
     m = dict(metrics.collect())
-    assert 0.0 <= m["heldout_auc"] <= 1.0
-    assert m["heldout_rows"] > 0 and m["train_rows"] > m["heldout_rows"]
+    assert m["heldout_auc"] > 0.65
+    assert m["train_rows"] > m["heldout_rows"] > 0
+
+
+def test_churn_scores_rank_later_cancellations_first(spark):
+    t = load_sources(spark, data_dir("sf0.1"))
+    scores = churn_scores(t).persist()
+    assert scores.where("churn_score is null or churn_score not between 0 and 1").isEmpty()
+    assert scores.count() == scores.select("customer_id").distinct().count()
+    ends = t["cancellation"].groupBy("customer_id").agg(F.min("cancelled_on").alias("end"))
+    lost = F.coalesce(F.col("end").between("2025-04-01", "2025-06-30"), F.lit(False)).cast("double").alias("lost")
+    ranked = scores.join(ends, "customer_id", "left").select(lost, "churn_score")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="churn_score", labelCol="lost").evaluate(ranked)
+    assert auc >= 0.65, auc

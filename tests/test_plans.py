@@ -46,3 +46,16 @@ def test_no_python_no_window_no_global_sort(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Window" not in plan
     assert "RangePartitioning" not in plan
+
+
+def test_without_a_cursor_each_history_table_is_read_and_shuffled_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(customer_features(load_sources(spark, data_dir("sf0.01")), None))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for table in ("billing", "usage_minutes", "call_details", "device"):
+        assert len(_scans(plan, table)) == 1, table
+    assert plan.count("Exchange hashpartitioning") == 6
+    assert plan.count("WindowGroupLimit") == 8  # older rows go before and after the shuffle

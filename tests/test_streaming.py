@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from telefeat.functions.columns import fill_zero
 from telefeat.plans.features import customer_features
 from telefeat.sources.tables import load_sources
-from telefeat.specs import CURSOR_COLUMN, SOURCE_TABLES
-from telefeat.streaming.billing import LATEST_COLUMNS, maintain_latest_billing
+from telefeat.specs import BILLING, CURSOR_COLUMN, SOURCE_TABLES
+from telefeat.streaming.billing import LATEST_COLUMNS, latest_billing_rows, maintain_latest_billing
 from telefeat.streaming.changes import track_changed_customers
 from telefeat.streaming.export import continuous_export
 from telefeat.streaming.io import latest_publication
+from telefeat.streaming.latest import LatestRows
 from tests.fixtures import edge_tables
 
 
@@ -26,18 +27,32 @@ def _records(spark, base):
     return Counter(tuple(r) for r in fill_zero(feats, keep=("customer_id",)).collect())
 
 
-def test_continuous_export_resumes_without_republishing(spark, tmp_path):
+def test_continuous_export_resumes_from_stored_rows_alone(spark, tmp_path):
     t = edge_tables(spark)
-    base, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    whole, base, out = (str(tmp_path / n) for n in ("whole", "src", "out"))
+    run = lambda: continuous_export(spark, base, out, str(tmp_path / "ckpt"), str(tmp_path / "latest")).awaitTermination()
     _write_tables(t, base, F.col("id") <= 2)
-    continuous_export(spark, base, out, ckpt).awaitTermination()
-    first = sorted(p.name for p in (tmp_path / "out").iterdir() if p.name.startswith("batch_id="))
+    run()
+    for spec in SOURCE_TABLES:  # files that a batch has read are not needed again
+        for part in (tmp_path / "src" / f"{spec.name}.parquet").glob("*.parquet"):
+            part.unlink()
     _write_tables(t, base, F.col("id") > 2)
-    continuous_export(spark, base, out, ckpt).awaitTermination()
-    batches = sorted(p.name for p in (tmp_path / "out").iterdir() if p.name.startswith("batch_id="))
-    assert first == ["batch_id=0"] and batches == ["batch_id=0", "batch_id=1"]
-    got = Counter(tuple(r) for r in latest_publication(spark, out).collect())
-    assert got == _records(spark, base)
+    run()
+    assert sorted(p.name for p in (tmp_path / "out").glob("batch_id=*")) == ["batch_id=0", "batch_id=1"]
+    _write_tables(t, whole, F.lit(True))
+    assert Counter(tuple(r) for r in latest_publication(spark, out).collect()) == _records(spark, whole)
+
+
+def test_a_replayed_batch_stores_the_same_rows(spark, tmp_path):
+    store = LatestRows(spark, str(tmp_path), [BILLING], buckets=4)
+    bills = edge_tables(spark)["billing"]
+    rows = bills.select(F.lit("billing").alias("table_name"), "customer_id", F.col("period_date").alias("row_date"),
+                        F.struct(*bills.columns).alias("billing"))
+    store.merge(rows.where("billing.id <= 4"), 0)
+    store.merge(rows.where("billing.id > 4"), 1)
+    once = sorted(r["id"] for r in store.table(store.newest(), "billing").collect())
+    store.merge(rows.where("billing.id > 4"), 1)
+    assert sorted(r["id"] for r in store.table(store.newest(), "billing").collect()) == once == [2, 4, 5, 6, 7, 8]
 
 
 def test_changed_customers_count_once_across_restarts(spark, tmp_path):
@@ -64,7 +79,7 @@ def test_latest_billing_state_matches_batch(spark, tmp_path):
     maintain_latest_billing(spark, base, out, ckpt).awaitTermination()
     _write_tables(t, base, F.col("id") > 3)
     maintain_latest_billing(spark, base, out, ckpt).awaitTermination()
-    got = Counter(tuple(r) for r in latest_publication(spark, out).select(*LATEST_COLUMNS).collect())
+    got = Counter(tuple(r) for r in latest_billing_rows(spark, out).collect())
     billing = load_sources(spark, base)["billing"]
     latest = billing.join(
         billing.groupBy("customer_id").agg(F.max("period_date").alias("period_date")),
