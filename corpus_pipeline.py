@@ -23,21 +23,43 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, *model, to="toxicity of text").where(F.col("toxicity of text") < 0.7).select(*docs.columns)
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text, with a `row key` that no other row has.
+
+    The key is the doc_id, or a large hash where texts share a doc_id. Only rows whose doc_id
+    occurs again are compared.
+    """
+    again = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    again = decontaminate.broadcast_if_small(again)
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    once = docs.join(again, "doc_id", "left_anti").select(*docs.columns, F.col("doc_id").alias("row key"))
+    compared = docs.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return once.union(compared.select("*", hashed.alias("row key")))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group; rows without a doc_id stay."""
-    copies = jaccard.near_duplicates(docs, words=5, percent=80).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest doc_id of each group; rows without a doc_id stay.
+
+    A repeated row stays once. A doc_id that several texts share counts as larger than all others.
+    """
+    rows = distinct_rows(docs.where("doc_id is not null"))
+    copies = (jaccard.near_duplicates(rows.select(F.col("row key").alias("doc_id"), "text"), words=5, percent=80)
+              .where("component_id != doc_id").select(F.col("doc_id").alias("row key")))
+    return rows.join(copies, "row key", "left_anti").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, their texts without repeated passages; rows without a doc_id stay as they are.
 
-    Bytes of a letter that a cut has split go too. A null text stays null.
+    A repeated row stays once and is no repeat of itself. Bytes of a letter that a cut has split go
+    too. A null text stays null.
     """
-    kept = substrings.remove_repeats(docs.where("doc_id is not null"), REPEATED_BYTES).select(
-        "doc_id", F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
+    rows = distinct_rows(docs.where("doc_id is not null"))
+    kept = substrings.remove_repeats(rows.select(F.col("row key").alias("doc_id"), "text"), REPEATED_BYTES).select(
+        F.col("doc_id").alias("row key"),
+        F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
         .otherwise(F.col("kept").cast("string")).alias("kept text"))
-    others = docs.where("doc_id is not null").withColumn("text", F.col("text").isNotNull()).join(kept, "doc_id")
+    others = rows.withColumn("text", F.col("text").isNotNull()).join(kept, "row key")
     text = F.when(F.col("text"), F.col("kept text"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return others.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns]).union(docs.where("doc_id is null"))

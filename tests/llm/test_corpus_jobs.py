@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from telefeat.llm.decontaminate import measure_contamination
 from telefeat.llm.jaccard import near_duplicates
 from telefeat.llm.sharding import shuffle_into_shards
@@ -71,3 +72,10 @@ def test_archives_round_trip(spark, tmp_path):
     n = len(page.encode())
     assert got == {"<urn:x-page:1>": ("revisit", "<urn:x-page:2>", n, None), "<urn:x-page:2>": ("response", None, n, page.encode()),
                    "<urn:x-page:3>": ("response", None, 0, b"")}
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeats])
+def test_repeated_rows_stay_once(spark, stage):
+    rows = [(1, LONG), (1, LONG), (2, "short text"), (2, "another text"), (3, None), (3, None)]
+    got = stage(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert Counter(map(tuple, got)) == Counter(set(rows))
