@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from telefeat.llm.decontaminate import measure_contamination
 from telefeat.llm.jaccard import near_duplicates
+from telefeat.llm.licences import find_licences, train_classifier
 from telefeat.llm.sharding import shuffle_into_shards
 from telefeat.llm.substrings import remove_repeats
 from telefeat.llm.warc import mark_revisits, read_archives, write_archives
@@ -79,3 +80,13 @@ def test_repeated_rows_stay_once(spark, stage):
     rows = [(1, LONG), (1, LONG), (2, "short text"), (2, "another text"), (3, None), (3, None)]
     got = stage(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
     assert Counter(map(tuple, got)) == Counter(set(rows))
+
+
+def test_wrapped_notices_are_found(spark):
+    terms = "you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation"
+    texts = [f"/*\n * This program is free software: {terms.format('')}\n */\nint x;", f" * This library is free software; {terms.format('Lesser ')}",
+             "# you can redistribute\n# it and/or modify it\n# under the terms of\n# the GNU General\n# Public License",
+             "some words\nReleased under the MIT License.\nmore words", "it under the terms of the agreement\nyou can modify it", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.family) for r in find_licences(docs, train_classifier(docs)).collect())
+    assert got == [(0, "gpl"), (1, "lgpl"), (2, "gpl"), (3, "mit")]
