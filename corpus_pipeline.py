@@ -26,35 +26,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def distinct_rows(docs: DataFrame) -> DataFrame:
     """One row for each doc_id and text, with a `row key` that no other row has.
 
-    The key is the doc_id, or a large hash where texts share a doc_id. Only rows whose doc_id
-    occurs again are compared.
+    The key is the doc_id, or a large hash where texts share a doc_id or have none. Only rows
+    without a doc_id of their own are compared.
     """
     again = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     again = decontaminate.broadcast_if_small(again)
     hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
-    once = docs.join(again, "doc_id", "left_anti").select(*docs.columns, F.col("doc_id").alias("row key"))
-    compared = docs.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return once.union(compared.select("*", hashed.alias("row key")))
+    once = docs.where("doc_id is not null").join(again, "doc_id", "left_anti").select(*docs.columns, F.col("doc_id").alias("row key"))
+    others = docs.join(again, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
+    return once.union(others.dropDuplicates(["doc_id", "text"]).select("*", hashed.alias("row key")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group; rows without a doc_id stay.
+    """The document with the smallest doc_id of each group.
 
-    A repeated row stays once. A doc_id that several texts share counts as larger than all others.
+    A repeated row stays once. A missing doc_id, or one that several texts share, counts as larger
+    than all others.
     """
-    rows = distinct_rows(docs.where("doc_id is not null"))
+    rows = distinct_rows(docs)
     copies = (jaccard.near_duplicates(rows.select(F.col("row key").alias("doc_id"), "text"), words=5, percent=80)
               .where("component_id != doc_id").select(F.col("doc_id").alias("row key")))
-    return rows.join(copies, "row key", "left_anti").select(*docs.columns).union(docs.where("doc_id is null"))
+    return rows.join(copies, "row key", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, their texts without repeated passages; rows without a doc_id stay as they are.
+    """All documents, their texts without repeated passages.
 
     A repeated row stays once and is no repeat of itself. Bytes of a letter that a cut has split go
     too. A null text stays null.
     """
-    rows = distinct_rows(docs.where("doc_id is not null"))
+    rows = distinct_rows(docs)
     kept = substrings.remove_repeats(rows.select(F.col("row key").alias("doc_id"), "text"), REPEATED_BYTES).select(
         F.col("doc_id").alias("row key"),
         F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
@@ -62,13 +63,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     others = rows.withColumn("text", F.col("text").isNotNull()).join(kept, "row key")
     text = F.when(F.col("text"), F.col("kept text"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return others.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns]).union(docs.where("doc_id is null"))
+    return others.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
     measured = decontaminate.measure_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(measured.where(decontaminate.is_contaminated()).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    found = measured.where(decontaminate.is_contaminated()).select(F.col("doc_id").alias("found id"), F.col("version").alias("found version"))
+    same = F.col("doc_id").eqNullSafe(F.col("found id")) & (F.xxhash64("text") == F.col("found version"))
+    return docs.join(found, same, "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

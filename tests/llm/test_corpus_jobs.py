@@ -82,6 +82,15 @@ def test_repeated_rows_stay_once(spark, stage):
     assert Counter(map(tuple, got)) == Counter(set(rows))
 
 
+def test_rows_without_id_are_cleaned(spark, tmp_path):
+    spark.createDataFrame([(7, LONG[:300])], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, LONG), (None, LONG), (None, f"start {LONG} end"), (None, "short text")], "doc_id bigint, text string")
+    clean = lambda stage: Counter(map(tuple, stage(spark, docs, str(tmp_path)).collect()))
+    assert clean(corpus_pipeline.drop_near_copies) == Counter([(1, LONG), (None, "short text")])
+    assert clean(corpus_pipeline.cut_repeats) == Counter([(1, ""), (None, ""), (None, "start  end"), (None, "short text")])
+    assert clean(corpus_pipeline.drop_contaminated) == Counter([(None, "short text")])
+
+
 def test_wrapped_notices_are_found(spark):
     terms = "you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation"
     texts = [f"/*\n * This program is free software: {terms.format('')}\n */\nint x;", f" * This library is free software; {terms.format('Lesser ')}",
