@@ -1,9 +1,9 @@
-"""Benchmark passages in a corpus, found through a positional inverted index.
+"""Benchmark passages in a corpus, found through the places of their rarest words.
 
 The corpus is cut into words once and stored. A window is some consecutive words of a benchmark
-item. For each window the index is asked only for the postings of its rarest words in the corpus;
-moved back by the words' places in the window, their lists agree where the window may start. The
-stored words decide there. Frequent words never have their postings listed.
+item. For each window only the places of its rarest words in the corpus are listed, anew in each
+search; moved back by the words' places in the window, their lists agree where the window may
+start. The stored words decide there. Frequent words never have their places listed.
 """
 
 from __future__ import annotations
