@@ -3,7 +3,7 @@
 Frequent phrases are mined by partitioning. The corpus is cut into a few shards; a phrase that occurs
 `support` times in all occurs at least `support / shards` times in one of them. Each shard is mined
 completely at this lower support, and the union of what the shards found is counted again over the whole
-corpus, exactly. The first pass counts 64-bit hashes of phrases, so it moves no text. Its findings reach
+corpus, exactly. The first pass counts hashes of phrases, so it moves no text. Its findings reach
 the second one as a table of bits with a fixed size; where the table is crowded, more phrases are counted
 than need be, and the result stays the same.
 """
@@ -25,7 +25,8 @@ from telefeat.llm.common import bounded, read_table, stored
 from telefeat.llm.lm import mix
 
 TABLE_BITS = 27  # the table of candidates has 2^27 bits, 16 MB
-CHUNK_BYTES = 8 << 20
+HASH_BITS = 40  # what the first pass keeps of a phrase's hash; phrases that share it count as one there
+CHUNK_BYTES = 2 << 20
 NO_LANGUAGE = "und"
 # What each byte is: 0 part of a word, 1 space between words, 2 end of a piece.
 KINDS = np.zeros(256, np.uint8)
@@ -87,10 +88,9 @@ def candidate_table(texts: DataFrame, support: int, longest: int, shards: int) -
         shard = TaskContext.get().partitionId() % shards
         for chunk in chunks(batches):
             for hashes, counts, _ in chunk.phrases(longest):
-                yield pa.RecordBatch.from_pydict({"shard": pa.array(np.full(len(counts), shard, np.int32)), "phrase": hashes.view(np.int64), "n": counts})
+                yield pa.RecordBatch.from_pydict({"phrase": (hashes & np.uint64(2**HASH_BITS - 1)).astype(np.int64) | shard << HASH_BITS, "n": counts})
 
-    found = (texts.mapInArrow(mine, "shard int, phrase long, n long").groupBy("shard", "phrase").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= math.ceil(support / shards)))
+    found = texts.mapInArrow(mine, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= math.ceil(support / shards))
     bit = F.col("phrase").bitwiseAND(2**TABLE_BITS - 1)
     filled = found.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(phrase & 63))")).alias("bits")).toArrow()
     table = np.zeros(2**TABLE_BITS // 64, np.int64)
