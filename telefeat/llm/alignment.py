@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from telefeat.llm.common import bounded, offsets, read_table, stored, without
 from telefeat.llm.pieces import MARK, default_model
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 # How the byte-level vocabulary cuts texts before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -127,6 +127,8 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, text: str =
             number = int.from_bytes(os.urandom(7))  # stored with the rows, so it stays the same from here on
             columns = [c for i, c in enumerate(batch.columns) if i != at] + [pa.array(np.full(batch.num_rows, number))]
             yield pa.RecordBatch.from_arrays(columns + [c.combine_chunks() for c in found.columns], others + list(kinds))
+            del found, columns
+            pa.default_memory_pool().release_unused()
 
     empty = docs.drop(text).withColumns({c: F.lit(None).cast(t) for c, t in kinds.items()})
     aligned = stored(docs.mapInArrow(align, empty.schema), "aligned")
