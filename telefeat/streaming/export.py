@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from telefeat.functions.columns import fill_zero
-from telefeat.plans.features import customer_features, restrict_to_customers
+from telefeat.plans.features import customer_features
 from telefeat.session import state_folder
 from telefeat.sources.tables import SourceTables
 from telefeat.specs import CURSOR_COLUMN, SOURCE_TABLES
@@ -33,9 +33,8 @@ def continuous_export(spark: SparkSession, base_dir: str, out_dir: str, checkpoi
         batch = batch.persist()
         try:
             rows = store.merge(batch, batch_id)
-            ids = batch.where("customer_id is not null").select("customer_id").distinct()
             tables = SourceTables.of(spark, **{s.name: store.table(rows, s.name) for s in SOURCE_TABLES})
-            feats = customer_features(restrict_to_customers(tables, ids), None).drop(CURSOR_COLUMN)
+            feats = customer_features(tables, None).drop(CURSOR_COLUMN)
             write_batch(fill_zero(feats, keep=("customer_id",)), out_dir, batch_id)
         finally:
             batch.unpersist()

@@ -1,11 +1,13 @@
 """Streaming jobs resume from their checkpoints and end where the batch jobs are."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from telefeat.functions.columns import fill_zero
 from telefeat.plans.features import customer_features
+from telefeat.sources.files import Files
 from telefeat.sources.tables import load_sources
 from telefeat.specs import BILLING, CURSOR_COLUMN, SOURCE_TABLES
 from telefeat.streaming.billing import LATEST_COLUMNS, latest_billing_rows, maintain_latest_billing
@@ -43,11 +45,15 @@ def test_continuous_export_resumes_from_stored_rows_alone(spark, tmp_path):
     assert Counter(tuple(r) for r in latest_publication(spark, out).collect()) == _records(spark, whole)
 
 
-def test_a_replayed_batch_stores_the_same_rows(spark, tmp_path):
-    store = LatestRows(spark, str(tmp_path), [BILLING], buckets=4)
-    bills = edge_tables(spark)["billing"]
-    rows = bills.select(F.lit("billing").alias("table_name"), "customer_id", F.col("period_date").alias("row_date"),
+def _bills(bills):
+    """Billing rows in the store's form."""
+    return bills.select(F.lit("billing").alias("table_name"), "customer_id", F.col("period_date").alias("row_date"),
                         F.struct(*bills.columns).alias("billing"))
+
+
+def test_a_replayed_batch_stores_the_same_rows(spark, tmp_path):
+    store = LatestRows(spark, str(tmp_path), [BILLING], bucket_rows=2)
+    rows = _bills(edge_tables(spark)["billing"])
     store.merge(rows.where("billing.id <= 4"), 0)
     store.merge(rows.where("billing.id > 4"), 1)
     once = sorted(r["id"] for r in store.table(store.newest(), "billing").collect())
@@ -55,6 +61,29 @@ def test_a_replayed_batch_stores_the_same_rows(spark, tmp_path):
     assert sorted(r["id"] for r in store.table(store.newest(), "billing").collect()) == once == [2, 4, 5, 6, 7, 8]
 
 
+def test_state_grows_with_customers_and_not_with_batches(spark, tmp_path):
+    columns = [(F.lit(None) if f.name not in ("id", "customer_id", "period_date") else F.col(f.name)).cast(f.dataType).alias(f.name) for f in BILLING.schema]
+    bills = lambda first, step, day: _bills(spark.range(first, 20_000, step).selectExpr(
+        "id", "id as customer_id", f"date_add(DATE'2024-01-01', {day}) as period_date").select(*columns)).coalesce(2)
+    files = Files(spark)
+    store = LatestRows(spark, str(tmp_path), [BILLING], bucket_rows=5_000, most_changes=3)
+    store.merge(bills(0, 1, 0), 0)
+    start, sizes = files.size(str(tmp_path)), []
+    for day in range(1, 13):  # each batch brings a newer bill of every hundredth customer
+        assert store.merge(bills(day, 100, day), day).count() == 200
+        assert files.size(f"{tmp_path}/change-{day}") < start / 20
+        sizes.append(files.size(str(tmp_path)))
+        if day == 6:  # another run goes on, with other settings
+            store = LatestRows(spark, str(tmp_path), [BILLING], bucket_rows=3_000, most_changes=2)
+    assert max(sizes) < 1.4 * start
+    store.merge(bills(0, 2, 20), 13)
+    assert store.manifest(13)["buckets"] > store.manifest(0)["buckets"]
+    got = {r.customer_id: r.row_date for r in store.newest().collect()}
+    assert len(got) == 20_000 and {i: (d - dt.date(2024, 1, 1)).days for i, d in got.items()} == {
+        i: 20 if i % 2 == 0 else i % 100 if i % 100 <= 12 else 0 for i in range(20_000)}
+    assert set(store.superseded()) <= {f"{tmp_path}/{n}" for n in files.names(str(tmp_path))}
+
+
 def test_changed_customers_count_once_across_restarts(spark, tmp_path):
     t = edge_tables(spark)
     base, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
