@@ -13,7 +13,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,8 @@ from telefeat.plans.features import AUDIT_CURSOR, customer_features, training_re
 from telefeat.plans.ledger import read_cursor
 from telefeat.plans.replay import replay_in_one_pass
 from telefeat.session import state_folder, work_dir
-from telefeat.sources.csv_export import export_path, read_csv_text, write_csv
+from telefeat.sources.csv_export import export_path, read_csv_text, write_csv, write_csv_file
+from telefeat.sources.files import Files
 from telefeat.sources.tables import SourceTables, load_sources, table_path
 from telefeat.specs import (
     CURSOR_COLUMN,
@@ -60,10 +60,8 @@ class ExportLedger:
 
     def frame(self) -> DataFrame:
         frames = [self.spark.read.schema(LEDGER_SCHEMA).parquet(p) for p in self.seed_paths]
-        try:
+        if Files(self.spark).exists(self.path):
             frames.append(self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path))
-        except AnalysisException:
-            pass
         if not frames:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         out = frames[0]
@@ -102,8 +100,8 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def publish_records(records: DataFrame, path: str) -> tuple[int, dt.datetime | None]:
-    """Write records (with the usage ``updated_at`` still attached) as CSV without it.
+def publish_records(records: DataFrame, path: str, single_file: bool = False) -> tuple[int, dt.datetime | None]:
+    """Write records (with the usage ``updated_at`` still attached) as CSV without it, in parts or as one file.
 
     Returns the number of records written and their newest usage update time.
     """
@@ -111,18 +109,20 @@ def publish_records(records: DataFrame, path: str) -> tuple[int, dt.datetime | N
     observed = records.observe(
         obs, F.count(F.lit(1)).alias("rows"), F.max(CURSOR_COLUMN).alias("newest")
     )
-    write_csv(fill_zero(observed.drop(CURSOR_COLUMN)), path)
+    write = write_csv_file if single_file else write_csv
+    write(fill_zero(observed.drop(CURSOR_COLUMN)), path)
     metrics = obs.get
     return int(metrics["rows"]), metrics["newest"]
 
 
 def incremental_export(tables: SourceTables, ledger: ExportLedger, export_root: str,
-                       run_ts: dt.datetime | None = None, job: str = INCREMENTAL_JOB) -> DataFrame:
+                       run_ts: dt.datetime | None = None, job: str = INCREMENTAL_JOB, single_file: bool = False) -> DataFrame:
     """One scheduled run: records since the stored cursor, published, then recorded.
 
     Returns the appended ledger row, or no row when the subscriber table is empty (then nothing
     is written). A retry of a successful run, known by its ``run_ts``, starts from that run's cursor,
     overwrites its export and is recorded only if its outcome differs. A failed run leaves no trace.
+    With ``single_file`` the export is one file instead of a folder of parts.
     """
     spark = tables.spark
     run_ts = run_ts or _now()
@@ -132,7 +132,7 @@ def incremental_export(tables: SourceTables, ledger: ExportLedger, export_root:
     cursor_in = previous["cursor_in"] if previous else ledger.cursor(job)
     path = export_path(export_root, job, run_ts)
     records = customer_features(tables, cursor_in, keep_key=False)
-    rows, newest = publish_records(records, path)
+    rows, newest = publish_records(records, path, single_file)
     cursor_out = max(parse_iso(cursor_in), newest) if newest else parse_iso(cursor_in)
     row = {
         "job": job, "run_ts": run_ts, "path": path, "rows": rows,
@@ -142,7 +142,7 @@ def incremental_export(tables: SourceTables, ledger: ExportLedger, export_root:
 
 
 def full_export(tables: SourceTables, ledger: ExportLedger, export_root: str,
-                run_ts: dt.datetime | None = None, job: str = FULL_JOB) -> DataFrame:
+                run_ts: dt.datetime | None = None, job: str = FULL_JOB, single_file: bool = False) -> DataFrame:
     """Full refresh: every latest row whatever its update time, published and recorded.
 
     The incremental job's cursor is not touched; this run's ``cursor_out`` records the newest
@@ -150,7 +150,7 @@ def full_export(tables: SourceTables, ledger: ExportLedger, export_root: str,
     """
     run_ts = run_ts or _now()
     path = export_path(export_root, job, run_ts)
-    rows, newest = publish_records(customer_features(tables, None, keep_key=False), path)
+    rows, newest = publish_records(customer_features(tables, None, keep_key=False), path, single_file)
     row = {
         "job": job, "run_ts": run_ts, "path": path, "rows": rows,
         "cursor_in": None, "cursor_out": iso_text(newest),
@@ -232,6 +232,28 @@ def incremental_export_job(spark: SparkSession, base_dir: str, state_dir: str |
     return incremental_export(load_sources(spark, base_dir), ledger, f"{out}/exports")
 
 
+def published_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name`, `header` and number of `records` of every CSV file in a folder, hidden ones left out."""
+    found = []
+    for name in Files(spark).names(folder):
+        if not name.startswith("."):
+            path = f"{folder}/{name}"
+            header = spark.read.text(path, lineSep="\n").first()
+            found.append((name, header and header[0], read_csv_text(spark, path, EXPORT_COLUMNS).count()))
+    return spark.createDataFrame(found, "file_name string, header string, records bigint")
+
+
+def single_file_export_job(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                           run_ts: dt.datetime = dt.datetime(2025, 1, 10)) -> DataFrame:
+    """Publish an incremental run as one CSV file, retry it, and list what a reader then finds."""
+    out = state_folder(spark, "single_file_export", state_dir)
+    tables = load_sources(spark, base_dir)
+    for _ in range(2):
+        ledger = ExportLedger(spark, f"{out}/ledger", [table_path(base_dir, "export_ledger")])
+        incremental_export(tables, ledger, f"{out}/exports", run_ts, single_file=True)
+    return published_files(spark, f"{out}/exports/{INCREMENTAL_JOB}")
+
+
 def full_export_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     out = state_folder(spark, "full_export", state_dir)
     ledger = ExportLedger(spark, f"{out}/ledger", [table_path(base_dir, "export_ledger")])

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from telefeat.functions.parsing import (
 from telefeat.operators.relational import distinct_keys
 from telefeat.operators.rules import assign_ids, stamp_audit_columns
 from telefeat.session import state_folder, work_dir
+from telefeat.sources.files import Files
 from telefeat.sources.tables import SourceTables, load_sources, read_table
 
 # Feed fields in the order their problems are reported, with billing's declared types.
@@ -82,10 +82,11 @@ def ingest(tables: SourceTables, appended_path: str, quarantine_path: str,
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run = f"run={run_ts.strftime('%Y%m%dT%H%M%S%f')}"
     batch = f"{appended_path}/{run}"
-    try:
+    files = Files(spark)
+    # A batch counts once its marker is there; what a failed write has left is written anew.
+    finished = [r for r in files.names(appended_path) if files.exists(f"{appended_path}/{r}/_SUCCESS")]
+    if run in finished:
         return spark.read.parquet(batch)
-    except AnalysisException:  # not run yet, or it failed before its rows were committed
-        pass
     ok, rejects = conform(tables["billing_landing"])
     known = distinct_keys(tables["subscriber"], "id")
     valid = ok.join(known, "customer_id", "left_semi")
@@ -93,12 +94,12 @@ def ingest(tables: SourceTables, appended_path: str, quarantine_path: str,
         "line_id", F.lit("customer_id").alias("column_name"),
         F.lit("unknown_customer").alias("problem"), F.col("customer_id").cast("string").alias("raw_value"),
     )
-    try:
-        earlier = spark.read.parquet(appended_path)
+    ids = tables["billing"].select("id")
+    if finished:
+        earlier = spark.read.parquet(*[f"{appended_path}/{r}" for r in finished])
         valid = valid.join(earlier.select("line_id"), "line_id", "left_anti")
-        max_id = tables["billing"].select("id").unionByName(earlier.select("id")).agg(F.max("id"))
-    except AnalysisException:
-        max_id = tables["billing"].agg(F.max("id"))
+        ids = ids.unionByName(earlier.select("id"))
+    max_id = ids.agg(F.max("id"))
     start = F.coalesce(max_id.scalar(), F.lit(0))
     stamped = stamp_audit_columns(assign_ids(valid, "line_id", start), run_ts.isoformat()).select(
         "id", "customer_id", "period_date", "monthly_revenue", "total_recurring_charge",

@@ -11,13 +11,13 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telefeat.operators.relational import distinct_keys, union_all
 from telefeat.operators.rules import cascade_delete, repeated_keys
 from telefeat.session import work_dir
+from telefeat.sources.files import Files
 from telefeat.sources.tables import SourceTables, load_sources
 from telefeat.specs import SOURCE_TABLES, SPECS
 
@@ -57,11 +57,9 @@ def cascade_delete_preview(tables: SourceTables) -> DataFrame:
 
 def committed_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed table version under ``root`` (None before the first commit)."""
-    try:
-        row = spark.read.parquet(f"{root}/{_COMMITS}").agg(F.max_by("version", "committed_at")).first()
-    except AnalysisException:
+    if not Files(spark).exists(f"{root}/{_COMMITS}"):
         return None
-    return row[0]
+    return spark.read.parquet(f"{root}/{_COMMITS}").agg(F.max_by("version", "committed_at")).first()[0]
 
 
 def read_version(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:

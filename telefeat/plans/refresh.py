@@ -1,8 +1,8 @@
 """The store's scheduled cycle: ingest the billing feed, carry out deletions, export.
 
 All that a cycle hands to the next one lies under its state folder: the table versions, the appended
-feed lines and the run ledger. A cycle that failed is repeated with its own ``run_ts``; its feed lines,
-if already appended, are then taken as they are.
+feed lines and the run ledger. A cycle that failed, after whichever step, is repeated with its own ``run_ts``;
+feed lines that the stored tables already hold are not added to them again.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ def refresh(tables: SourceTables, ledger: ExportLedger, state: str, run_ts: dt.d
     versions = f"{state}/tables"
     current = stored_tables(tables, versions)
     appended = ingest(current, f"{state}/billing_appended", f"{state}/quarantine", run_ts)
-    current = current.with_frames(billing=current["billing"].unionByName(appended.select(*BILLING.columns)))
+    new = appended.select(*BILLING.columns).join(current["billing"].select("id"), "id", "left_anti").select(*BILLING.columns)
+    current = current.with_frames(billing=current["billing"].unionByName(new))
     removed = cascade_delete_customers(current, versions).agg(F.sum("rows_removed")).first()[0]
     run = incremental_export(stored_tables(tables, versions), ledger, f"{state}/exports", run_ts).first()
     cursor = None if run else ledger.cursor(INCREMENTAL_JOB)

@@ -1,4 +1,4 @@
-"""CSV exports: written in parallel, one folder of parts per run, and read back as text.
+"""CSV exports: one folder of parts per run or, where asked for, one file; and their reading back as text.
 
 Every value is rendered as text before writing, so the file shows each column in its declared
 form: integers as ``5``, decimals with their scale (``50.10``, ``0.00``), strings exactly as
@@ -9,11 +9,14 @@ inner quotes doubled; an empty string is written as ``""`` and stays distinct fr
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from telefeat.sources.files import Files
+
 # Writer and reader options for the export's CSV dialect.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -36,12 +39,29 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with a header and no index column, replacing ``path``."""
-    out = as_text(df)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    as_text(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def write_csv_file(df: DataFrame, path: str) -> None:
+    """Write one CSV file with one header line, replacing any file of that name in a single step.
+
+    Rows are computed in parallel and written by one task, as one object asks for, row by row. The file takes
+    shape in a hidden folder beside its place, so readers only ever see a whole one.
+    """
+    folder, _, name = path.rpartition("/")
+    hidden = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    files = Files(df.sparkSession)
+    try:
+        as_text(df).repartition(1).write.options(**CSV_WRITE_OPTIONS).csv(hidden)
+        parts = [n for n in files.names(hidden) if n.startswith("part-")]
+        if parts:
+            files.replace(f"{hidden}/{parts[0]}", path)
+        else:  # no rows and so no part: the file has its header alone
+            files.write_text(path, ",".join(df.columns) + "\n")
+    finally:
+        files.remove_made(hidden)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns) -> DataFrame:
@@ -56,5 +76,5 @@ def run_stamp(run_ts: dt.datetime) -> int:
 
 
 def export_path(root: str, job: str, run_ts: dt.datetime) -> str:
-    """The per-run export folder: ``<root>/<job>/<job>_<unix seconds>.csv``."""
+    """A run's export, a folder of parts or one file: ``<root>/<job>/<job>_<unix seconds>.csv``."""
     return f"{root.rstrip('/')}/{job}/{job}_{run_stamp(run_ts)}.csv"
