@@ -14,10 +14,12 @@ import sys
 
 from telefeat.plans import (
     audits,
+    cancellations,
     churn,
     drift,
     estimates,
     exports,
+    extracts,
     features,
     history,
     landing,
@@ -30,7 +32,7 @@ from telefeat.plans import (
 from telefeat.streaming import billing as billing_streams
 from telefeat.streaming import changes, export
 
-MODULES = (audits, churn, drift, estimates, exports, features, history, landing, ledger, maintenance, quality, refresh,
+MODULES = (audits, cancellations, churn, drift, estimates, exports, extracts, features, history, landing, ledger, maintenance, quality, refresh,
            store, billing_streams, changes, export)
 # Every function <name>_job(spark, base_dir) of these modules is the job <name>.
 JOBS = {

@@ -3,7 +3,7 @@
 A field is first trimmed of outer white space (empty counts as NULL), then cast, then checked.
 The problem codes are ``missing`` for a required field that is NULL or empty after trimming,
 ``invalid`` for text that does not parse, and ``out_of_range`` for a number that parses but does
-not fit its type. The work is spread over a few projections so that each generated expression
+not fit its type or text that is too long. The work is spread over a few projections so that each generated expression
 stays small and every intermediate value is computed once.
 """
 
@@ -14,11 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, StringType
 
 # Outer white space of a raw field, Unicode-aware.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+BOOLEAN_TEXT = r"(?i)^(t|f|true|false)$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
 
@@ -41,6 +43,10 @@ class FieldType:
     scale: int | None = None
     # A real value is required of the cast (dates and times: month 13 does not parse).
     cast_must_succeed_to_parse: bool = False
+    # Text that stays as it is: not trimmed, and empty text is a value.
+    verbatim: bool = False
+    # Most characters allowed, for text.
+    longest: int | None = None
 
     def wide(self, t: Column) -> Column:
         if self.scale is not None:
@@ -51,6 +57,8 @@ class FieldType:
 
 
 BIGINT_FIELD = FieldType(INTEGER_TEXT, "bigint")
+INT_FIELD = FieldType(INTEGER_TEXT, "int")
+BOOLEAN_FIELD = FieldType(BOOLEAN_TEXT, "boolean")
 DATE_FIELD = FieldType(DATE_TEXT, "date", cast_must_succeed_to_parse=True)
 TIMESTAMP_FIELD = FieldType(TIMESTAMP_TEXT, "timestamp_ntz", cast_must_succeed_to_parse=True)
 
@@ -60,6 +68,19 @@ def decimal_field(precision: int, scale: int) -> FieldType:
     return FieldType(DECIMAL_TEXT, f"decimal({precision},{scale})", limit=limit, scale=scale)
 
 
+def text_field(longest: int | None = None) -> FieldType:
+    return FieldType("", "string", verbatim=True, longest=longest)
+
+
+def field_type(dtype: DataType, longest: int | None = None) -> FieldType:
+    """How text becomes a value of a declared column type."""
+    if isinstance(dtype, DecimalType):
+        return decimal_field(dtype.precision, dtype.scale)
+    if isinstance(dtype, StringType):
+        return text_field(longest)
+    return {"bigint": BIGINT_FIELD, "int": INT_FIELD, "boolean": BOOLEAN_FIELD, "date": DATE_FIELD, "timestamp_ntz": TIMESTAMP_FIELD}[dtype.simpleString()]
+
+
 @dataclass(frozen=True)
 class Field:
     name: str
@@ -71,7 +92,7 @@ def parse_fields(df: DataFrame, fields: Sequence[Field], keep: Sequence[str]) ->
     """Typed values of the fields plus, per field, ``_p_<name>`` holding its problem or NULL."""
     trimmed = df.select(
         *keep, *[F.col(f.name).alias(f"_raw_{f.name}") for f in fields],
-        *[clean_text(F.col(f.name)).alias(f"_t_{f.name}") for f in fields],
+        *[(F.col(f.name) if f.kind.verbatim else clean_text(F.col(f.name))).alias(f"_t_{f.name}") for f in fields],
     )
     widened = trimmed.select(
         "*", *[f.kind.wide(F.col(f"_t_{f.name}")).alias(f"_w_{f.name}") for f in fields]
@@ -85,6 +106,8 @@ def parse_fields(df: DataFrame, fields: Sequence[Field], keep: Sequence[str]) ->
         fits = w.isNotNull()
         if f.kind.limit is not None:
             fits = fits & (F.abs(w) <= F.lit(f.kind.limit).cast(f.kind.cast))
+        if f.kind.longest is not None:
+            fits = fits & (F.length(w) <= f.kind.longest)
         problem = (
             F.when(t.isNull(), F.lit("missing") if f.required else F.lit(None).cast("string"))
             .when(~shaped, F.lit("invalid"))

@@ -85,6 +85,24 @@ def attach(base: DataFrame, others: Sequence[DataFrame], on: str = "customer_id"
     return out
 
 
+def attach_spread(base: DataFrame, others: Sequence[DataFrame], shares: int, on: str = "customer_id") -> DataFrame:
+    """The rows of :func:`attach`, with the matches of one key spread over tasks.
+
+    The rows that a key has in a frame are dealt into up to ``shares`` shares by their content. Each combination of
+    shares that really hold rows then acts as a key of its own in all joins, so a key whose matches multiply into most
+    of the result never meets in one task. Use it where some keys have very many tied rows; it costs further joins.
+    """
+    names = [f"_share{i}" for i in range(len(others))]
+    dealt = [o.withColumn(n, F.pmod(F.xxhash64(*o.columns), F.lit(shares)).cast("int")) for o, n in zip(others, names)]
+    combinations = base.select(on).distinct()
+    for rows, name in zip(dealt, names):
+        combinations = combinations.join(rows.select(on, name).distinct(), on, "left").fillna(-1, [name])
+    out = base.join(combinations, on, "left")
+    for rows, name in zip(dealt, names):
+        out = out.join(combinations.join(rows, [on, name]), [on, *names], "left")
+    return out.drop(*names)
+
+
 def order_by_update(df: DataFrame, ts_col: str = "updated_at") -> DataFrame:
     """Ascending by update time, NULLs last (a range-partitioned sort, no single task)."""
     return df.orderBy(F.asc_nulls_last(ts_col))

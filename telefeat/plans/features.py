@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from telefeat.functions.columns import cursor_literal, fill_zero, negate_flag
 from telefeat.operators.relational import (
     attach,
+    attach_spread,
     changed_since,
     distinct_keys,
     drop_control_columns,
@@ -79,29 +80,22 @@ def demographic_features(tables: SourceTables) -> DataFrame:
 
 
 def customer_features(tables: SourceTables, since: str | None = AUDIT_CURSOR,
-                      keep_key: bool = True) -> DataFrame:
+                      keep_key: bool = True, shares: int = 1) -> DataFrame:
     """The wide table: ``customer_id`` (optional), 56 features and the usage ``updated_at``.
 
     ``since=None`` keeps every latest row whatever its update time. Values are not filled.
-    Row order is unspecified.
+    Row order is unspecified. With ``shares`` above 1, the tied rows of one customer are spread over several tasks.
     """
-    wide = attach(
-        subscriber_base(tables),
-        [
-            demographic_features(tables),
-            latest_snapshot(tables, "device", since),
-            latest_snapshot(tables, "billing", since),
-            latest_snapshot(tables, "usage_minutes", since),
-            latest_snapshot(tables, "call_details", since),
-        ],
-    )
+    parts = [demographic_features(tables), *[latest_snapshot(tables, s.name, since) for s in HISTORY_TABLES]]
+    base = subscriber_base(tables)
+    wide = attach_spread(base, parts, shares) if shares > 1 else attach(base, parts)
     cols = (["customer_id"] if keep_key else []) + list(FEATURE_NAMES)
     return wide.select(*cols)
 
 
-def training_records(tables: SourceTables, since: str | None = AUDIT_CURSOR) -> DataFrame:
+def training_records(tables: SourceTables, since: str | None = AUDIT_CURSOR, shares: int = 1) -> DataFrame:
     """The export's content: 56 columns, no key, no update time, no NULLs."""
-    feats = drop_control_columns(customer_features(tables, since, keep_key=False), (CURSOR_COLUMN,))
+    feats = drop_control_columns(customer_features(tables, since, keep_key=False, shares=shares), (CURSOR_COLUMN,))
     return fill_zero(feats)
 
 

@@ -8,8 +8,6 @@ the epoch. Taking the greatest value means a recorded reset can never move a job
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +16,6 @@ from telefeat.sources.tables import read_table
 from telefeat.specs import EPOCH, INCREMENTAL_JOB, LEDGER_SCHEMA
 
 
-def read_ledger(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ledger as the union of its Parquet locations (an initial table plus appended runs)."""
-    frames = [spark.read.schema(LEDGER_SCHEMA).parquet(p) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def stored_cursors(ledger: DataFrame) -> DataFrame:
     """One row per job: its cursor, the cursor as ISO text, and counts of runs and problems."""
     parsed = ledger.withColumn("_parsed", parse_cursor(F.col("cursor_out")))

@@ -241,6 +241,18 @@ CANCELLATION = TableSpec(
     required=("cancellation_id",),
 )
 
+TABLE_EXTRACTS = TableSpec(
+    "table_extracts",
+    _schema(
+        ("line_id", BIGINT),
+        ("extract_file", TEXT),
+        ("received_at", TS),
+        ("table_name", TEXT),
+        ("line", TEXT),
+    ),
+    required=("line_id",),
+)
+
 # The six source tables, parent first.
 SOURCE_TABLES: tuple[TableSpec, ...] = (
     SUBSCRIBER,
@@ -257,7 +269,7 @@ HISTORY_TABLES = (DEVICE, BILLING, USAGE_MINUTES, CALL_DETAILS)
 PERIOD_TABLES = (BILLING, USAGE_MINUTES, CALL_DETAILS)
 
 SPECS: dict[str, TableSpec] = {
-    s.name: s for s in (*SOURCE_TABLES, BILLING_LANDING, DELETION_REQUESTS, EXPORT_LEDGER, CANCELLATION)
+    s.name: s for s in (*SOURCE_TABLES, BILLING_LANDING, DELETION_REQUESTS, EXPORT_LEDGER, CANCELLATION, TABLE_EXTRACTS)
 }
 
 # Export features of each history table: (source column, feature name), in the order the

@@ -3,11 +3,14 @@
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from telefeat.plans.audits import export_fanout, run_totals
-from telefeat.plans.features import customer_features, training_records
-from telefeat.specs import EXPORT_COLUMNS, FEATURE_NAMES
+from telefeat.plans.features import customer_features, latest_snapshot_ordered, training_records
+from telefeat.sources.tables import load_sources
+from telefeat.specs import BILLING, EXPORT_COLUMNS, FEATURE_NAMES, SNAPSHOT_FEATURES
+from tests.conftest import data_dir
 from tests.fixtures import edge_tables, ts
 
 
@@ -78,3 +81,37 @@ def test_fanout_and_totals_agree_with_the_table(spark):
         totals = run_totals(t, since).first()
         assert totals["rows"] == cf.count()
         assert totals["newest"] == cf.agg(F.max("updated_at")).first()[0]
+
+
+@pytest.mark.parametrize("name", ["billing", "usage_minutes", "call_details", "device"])
+def test_latest_rows_are_ordered_by_update(spark, name):
+    tables = load_sources(spark, data_dir("sf0.01"))
+    # The update time travels along under a feature's name, as the report itself drops it.
+    source = {"billing": "monthly_revenue", "usage_minutes": "monthly_minutes", "call_details": "dropped_calls", "device": "handsets"}[name]
+    marked = tables.mapped(lambda _n, df: df.withColumn(source, F.col("updated_at")), [name])
+    feature = dict(SNAPSHOT_FEATURES[name])[source]
+    for since in ("2025-01-01T00:00:00", None):
+        times = [r[0] for r in latest_snapshot_ordered(marked, name, since).select(feature).collect()]
+        assert len(set(times)) > 2 and times == sorted(times, key=lambda t: (t is None, t))
+
+
+def test_ties_of_one_customer_are_spread(spark):
+    """One customer holds most of the tied rows; its records equal those of the plain join but leave one task."""
+    tables = edge_tables(spark)
+    bills = spark.range(2000).select(*[
+        {"id": F.col("id") + 100, "customer_id": F.lit(1), "period_date": F.lit("2024-06-01"), "monthly_revenue": F.col("id")}.get(f.name, F.lit(None))
+        .cast(f.dataType).alias(f.name) for f in BILLING.schema])
+    tables = tables.with_frames(billing=tables["billing"].unionByName(bills))
+    plain, spread = (customer_features(tables, None, shares=n) for n in (1, 16))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        held = lambda df: sorted(r["count"] for r in df.where("customer_id = 1").groupBy(F.spark_partition_id()).count().collect())
+        assert held(plain) == [2000]
+        assert len(held(spread)) == 4 and sum(held(spread)) == 2000 and held(spread)[-1] < 1200
+        assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, spread.collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
