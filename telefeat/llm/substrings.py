@@ -78,19 +78,22 @@ def stretches_of(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndar
 
 
 def texts_of(batch: pa.RecordBatch, at: int) -> tuple[np.ndarray, np.ndarray]:
-    texts = [(t or "").encode() for t in batch.column(at).to_pylist()]
+    """Packed texts laid end to end, and where each ends."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    texts = [unpack(t) for t in batch.column(at).to_pylist()]
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """`doc_id` and the compressed `text`, for shuffles."""
+    """`doc_id` and the compressed `text` of each row, stored with a number of its own in `row`."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
         for batch in bounded(batches, 1):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([squeeze((t or "").encode()) for t in batch.column(1).to_pylist()], pa.binary())], ["doc_id", "text"])
 
-    return docs.select("doc_id", "text").mapInArrow(pack, "doc_id bigint, text binary")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, "doc_id bigint, text binary")
+    return stored(rows.withColumn("row", F.monotonically_increasing_id()), "packed-texts")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -108,28 +111,28 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield held
 
 
-def find_repeats(docs: DataFrame, size: int, most_kinds: int) -> DataFrame:
-    """`doc_id`, `start`, `count`: runs of places where a string starts that also starts elsewhere.
+def find_repeats(texts: DataFrame, size: int, most_kinds: int) -> DataFrame:
+    """`row`, `start`, `count` for `packed` texts: runs of places where a string starts that also starts elsewhere.
 
     An anchor with more than `most_kinds` different surroundings is too much for one sort; its
     strings are counted one by one instead, spread over all tasks.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, 1, SLICE_BYTES):
+        for batch in bounded(batches, 1, SLICE_BYTES // 4):
             of, start, count, anchor, content = stretches_of(*texts_of(batch, 1), size)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of)), *map(pa.array, (start, count, anchor, content))],
-                                             ["doc_id", "start", "count", "anchor", "content"])
+                                             ["row", "start", "count", "anchor", "content"])
 
-    stretches = stored(docs.select("doc_id", "text").mapInArrow(cut, "doc_id bigint, start bigint, count bigint, anchor bigint, content bigint"), "stretches")
-    alike = stretches.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
+    stretches = stored(texts.select("row", "text").mapInArrow(cut, "row bigint, start bigint, count bigint, anchor bigint, content bigint"), "stretches")
+    alike = stretches.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("first"))
     repeated = alike.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("uses")).where("uses > 1").drop("uses")
     known = alike.join(repeated, "anchor")
     marked = stored(stretches.join(known, ["anchor", "content"]).select(
-        "doc_id", "start", "count", "anchor", (F.col("copies") > 1).alias("equal"), (F.col("kinds") > most_kinds).alias("hot"),
-        ((F.col("kinds") > 1) & (F.struct("doc_id", "start") == F.col("first"))).alias("sorted")), "repeated-anchors")
+        "row", "start", "count", "anchor", (F.col("copies") > 1).alias("equal"), (F.col("kinds") > most_kinds).alias("hot"),
+        ((F.col("kinds") > 1) & (F.struct("row", "start") == F.col("first"))).alias("sorted")), "repeated-anchors")
 
-    wanted = marked.where("sorted").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "anchor", "equal", "hot")).alias("parts"))
+    wanted = marked.where("sorted").groupBy("row").agg(F.collect_list(F.struct("start", "count", "anchor", "equal", "hot")).alias("parts"))
     strings, any_hot = marked.where("sorted").agg(F.sum("count"), F.max("hot")).first()
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +144,7 @@ def find_repeats(docs: DataFrame, size: int, most_kinds: int) -> DataFrame:
                 ids, parts, texts = zip(*rows[i : i + 4000])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in (*((([p[k] for p in parts]), t) for k, t in (("anchor", pa.int64()), ("hot", pa.bool_()), ("start", pa.int64()), ("equal", pa.bool_()))),
-                                                 (ids, pa.int64()), (texts, pa.binary()))], ["anchor", "hot", "start", "equal", "doc_id", "text"])
+                                                 (ids, pa.int64()), (texts, pa.binary()))], ["anchor", "hot", "start", "equal", "row", "text"])
 
     def suffixes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of each string: its hash, its row, and its place in the row's text."""
@@ -164,58 +167,69 @@ def find_repeats(docs: DataFrame, size: int, most_kinds: int) -> DataFrame:
             joined = repeat[1:] & repeat[:-1] & (row[1:] == row[:-1])
             edge = np.flatnonzero(repeat & ~np.concatenate([[False], joined]))
             stop = np.flatnonzero(repeat & ~np.concatenate([joined, [False]]))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (table.column("doc_id").to_numpy()[row[edge]], table.column("start").to_numpy()[row[edge]] + place[edge], stop - edge + 1)],
-                                             ["doc_id", "start", "count"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (table.column("row").to_numpy()[row[edge]], table.column("start").to_numpy()[row[edge]] + place[edge], stop - edge + 1)],
+                                             ["row", "start", "count"])
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 2000):
                 table = pa.Table.from_batches([batch.slice(i, 2000)])
                 hashes, row, place = suffixes(table)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (table.column("doc_id").to_numpy()[row], table.column("start").to_numpy()[row] + place,
-                                                                        table.column("equal").to_numpy()[row], hashes.view(np.int64))], ["doc_id", "start", "equal", "string"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (table.column("row").to_numpy()[row], table.column("start").to_numpy()[row] + place,
+                                                                        table.column("equal").to_numpy()[row], hashes.view(np.int64))], ["row", "start", "equal", "string"])
 
-    texts = packed(docs).join(wanted, "doc_id").mapInArrow(surroundings, "anchor bigint, hot boolean, start bigint, equal boolean, doc_id bigint, text binary")
-    found = (texts.where("not hot").repartitionByRange(max(1, math.ceil((strings or 0) / 2_000_000)), "anchor").sortWithinPartitions("anchor")
-             .mapInArrow(sort, "doc_id bigint, start bigint, count bigint"))
+    around = texts.select("row", "text").join(wanted, "row").mapInArrow(surroundings, "anchor bigint, hot boolean, start bigint, equal boolean, row bigint, text binary")
+    found = (around.where("not hot").repartitionByRange(max(1, math.ceil((strings or 0) / 2_000_000)), "anchor").sortWithinPartitions("anchor")
+             .mapInArrow(sort, "row bigint, start bigint, count bigint"))
     if any_hot:
-        single = stored(texts.where("hot").mapInArrow(spread, "doc_id bigint, start bigint, equal boolean, string bigint"), "strings")
+        single = stored(around.where("hot").mapInArrow(spread, "row bigint, start bigint, equal boolean, string bigint"), "strings")
         again = single.groupBy("string").count().where("count > 1").select("string")
-        found = found.union(single.where("not equal").join(again, "string").select("doc_id", "start", F.lit(1).cast("long")))
-    return marked.where("equal").select("doc_id", "start", "count").union(found)
+        found = found.union(single.where("not equal").join(again, "string").select("row", "start", F.lit(1).cast("long")))
+    return marked.where("equal").select("row", "start", "count").union(found)
 
 
-def remove_repeats(docs: DataFrame, size: int = 400, most_kinds: int = 4000) -> DataFrame:
-    """`doc_id`, `kept` (the remaining bytes), `n_bytes`, `n_removed`, `n_spans` of each document.
+def remove_repeats(docs: DataFrame, size: int = 400, most_kinds: int = 1000, least_words: int = 0) -> DataFrame:
+    """`doc_id`, `kept` (the remaining bytes), `n_bytes`, `n_removed`, `n_spans` of each row.
 
     Removes every byte covered by a string of `size` bytes that also starts anywhere else, in the
-    same document or another; strings don't reach across documents. All copies go. A null text is
-    empty. doc_id must be unique. A document is held by one task at a time, whatever its length.
+    same text or another; strings don't reach across texts. All copies go. With `least_words`, stretches
+    of fewer words stay. A null text is empty. Rows count one by one, whether or not their doc_id is null
+    or repeated. A text is held by one task at a time, whatever its length.
     """
-    runs = find_repeats(docs, size, most_kinds).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("runs"))
+    texts = packed(docs)
+    runs = find_repeats(texts, size, most_kinds).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in bounded(batches, 1, SLICE_BYTES):
             out = []
             for doc, text, found in zip(*(c.to_pylist() for c in batch.columns)):
-                text, kept, at, removed, spans = unpack(text), [], 0, 0, 0
+                text, spans = unpack(text), []
                 for run in found or ():
                     start, stop = run["start"], run["start"] + run["count"] + size - 1
-                    if start > at or not spans:
-                        kept.append(text[at:start])
-                        spans += 1
-                    removed += max(0, stop - max(at, start))
-                    at = max(at, stop)
-                kept.append(text[at:])
-                out.append((doc, b"".join(kept), len(text), removed, spans))
+                    if spans and start <= spans[-1][1]:
+                        spans[-1][1] = max(spans[-1][1], stop)
+                    else:
+                        spans.append([start, stop])
+                if least_words:
+                    spans = [s for s in spans if len(text[s[0] : s[1]].split()) >= least_words]
+                edges = [0, *(e for s in spans for e in s), len(text)]
+                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                out.append((doc, kept, len(text), len(text) - len(kept), len(spans)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()))],
                                              ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return packed(docs).join(runs, "doc_id", "left").mapInArrow(remove, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    joined = texts.join(runs, "row", "left").select("doc_id", "text", "runs")
+    return joined.mapInArrow(remove, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+
+
+def kept_text(kept: str = "kept", removed: str = "n_removed") -> F.Column:
+    """Remaining bytes as text, without those of a letter that a cut has split."""
+    text = F.col(kept).cast("string")
+    return F.when(F.col(removed) > 0, F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))).otherwise(text)
 
 
 def remove_repeats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur twice."""
     return remove_repeats(read_table(spark, base_dir, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), kept_text().alias("text"))

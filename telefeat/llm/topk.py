@@ -19,19 +19,19 @@ from pyspark.sql import functions as F
 from telefeat.llm.common import read_table
 
 RESULT = "query_id long, vec_id long, score long"
-LARGEST = 2**27  # components beyond it could overflow a 64-bit score
+LARGEST = 2**27  # beyond it a 64-bit score could overflow
 
 
 def quantised(vectors: DataFrame, scale: int = 256, vector: str = "embedding", key: str = "vec_id") -> DataFrame:
     """`id`, `v`: vectors as integers, floor(scale * x) of each component x.
 
-    Rows whose id or vector is null, or that hold a null, non-finite or very large component, are
-    left out. Of rows with the same id, the least vector stays.
+    Rows whose id or vector is null, or that hold a null or non-finite component, are left out. A finite component
+    too large for exact scores (524,288 and more at the usual scale) raises an error, so that no vector is lost unseen.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    usable = F.forall("v", lambda x: F.coalesce(F.abs(x) < LARGEST, F.lit(False)))  # false for NaN, which is above all numbers
-    return (vectors.select(F.col(key).cast("long").alias("id"), scaled.alias("v")).where(F.col("id").isNotNull() & F.col("v").isNotNull() & usable)
-            .select("id", F.transform("v", lambda x: F.floor(x).cast("int")).alias("v")).groupBy("id").agg(F.min("v").alias("v")))
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < F.lit(float("inf")), F.lit(False)))  # false for NaN, which is above all numbers
+    whole = lambda x: F.when(F.abs(x.cast("double") * scale) < LARGEST, F.floor(x.cast("double") * scale).cast("int")).otherwise(
+        F.raise_error(F.lit("a vector's component is too large for an exact score")).cast("int"))
+    return vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & finite).select(F.col(key).cast("long").alias("id"), F.transform(vector, whole).alias("v"))
 
 
 class ImpactIndex:
@@ -79,8 +79,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int =
 
     Both inputs come from `quantised`. Vectors meet only queries of as many dimensions. Every block
     of vectors meets every block of queries in a task of bounded size; only the k best of each
-    block go on. If there are fewer than k other vectors, all are returned.
+    block go on. If there are fewer than k other vectors, all are returned. Rows that share an id are all found, but
+    not by their own id, which asks once, with its least vector.
     """
+    queries = queries.groupBy("id").agg(F.min("v").alias("v"))
     n_vectors, n_queries = (max(1, math.ceil(df.count() / rows)) for df, rows in ((vectors, block_rows), (queries, query_rows)))
     block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

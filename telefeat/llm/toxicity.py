@@ -147,13 +147,15 @@ def train_grammar(docs: DataFrame, labels: DataFrame, per_class: int = 3000) ->
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = sorted({(r["text"], r["toxic"]) for b in batches for r in b.to_pylist()})
+        if not texts:
+            return
         insults = learn_insults(texts)
         grammar = Grammar(insults, PRIOR)
         weights = fit_weights([grammar.counts(t) for t, _ in texts], [y for _, y in texts])
         yield pa.RecordBatch.from_pydict({"model": [json.dumps([insults, weights])]})
 
-    insults, weights = json.loads(rows.repartition(1).mapInArrow(fit, "model string").first().model)
-    return insults, weights
+    found = rows.repartition(1).mapInArrow(fit, "model string").first()
+    return tuple(json.loads(found.model)) if found else ([], dict(PRIOR))
 
 
 def score_toxicity(docs: DataFrame, insults: list[str], weights: dict[str, float], text: str = "text", to: str = "score") -> DataFrame:

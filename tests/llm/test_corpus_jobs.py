@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from telefeat.llm.decontaminate import measure_contamination
@@ -11,6 +12,8 @@ from telefeat.llm.jaccard import near_duplicates
 from telefeat.llm.licences import find_licences, train_classifier
 from telefeat.llm.sharding import shuffle_into_shards
 from telefeat.llm.substrings import remove_repeats
+from telefeat.llm.topk import quantised, top_k
+from telefeat.llm.toxicity import PRIOR, score_toxicity, train_grammar
 from telefeat.llm.warc import mark_revisits, read_archives, write_archives
 
 LONG = " ".join(f"w{i * i % 977}x{i}" for i in range(120))
@@ -53,6 +56,32 @@ def test_repeats_match_counting(spark, most_kinds):
     assert got == dict(enumerate(removed_by_counting([t.encode() for t in texts], 40)))
 
 
+def test_short_repeats_stay_and_rows_need_no_id(spark):
+    prose = lambda n, start: " ".join(f"word{start + i}" for i in range(n))
+    texts = [f"{a} {shared} {b}" for shared in (prose(45, 0), prose(55, 500)) for a, b in ((prose(20, 1000), "x"), ("y", prose(20, 2000)))]
+    texts += [prose(70, 3000)] * 2
+    docs = spark.createDataFrame([(i, t) for i, t in zip((None, 1, 1, None, 2, 2), texts)], "doc_id bigint, text string")
+    got = Counter((r.doc_id, r.n_removed > 0, r.n_spans) for r in remove_repeats(docs, 200, least_words=51).collect())
+    assert got == Counter([(None, False, 0), (1, False, 0), (1, True, 1), (None, True, 1), (2, True, 1), (2, True, 1)])
+    assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_vectors_are_all_compared_or_fail(spark):
+    frame = lambda rows: quantised(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    vectors = frame([(1, [1.0, 0.0]), (2, [0.5, 0.5]), (2, [3.0, 0.0]), (3, [600.0, 1.0]), (4, None), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]), (7, [None, 1.0])])
+    got = top_k(vectors, vectors.where("id < 3"), k=3).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 3, 256 * 153600), (1, 2, 2, 256 * 768), (1, 3, 2, 256 * 128), (2, 1, 3, 128 * 153600 + 128 * 256), (2, 2, 1, 128 * 256)]
+    with pytest.raises(Exception, match="too large"):
+        frame([(1, [600_000.0])]).collect()
+
+
+def test_without_labels_the_prior_grammar_holds(spark, docs):
+    for labels in ([], [(1, None)], [(99, 1)]):
+        model = train_grammar(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+        assert model == ([], PRIOR) and score_toxicity(docs, *model).where("score < 0.5").count() == 6
+    assert score_toxicity(docs.limit(0), *train_grammar(docs.limit(0), docs.select("doc_id", F.lit(1).alias("toxic")))).count() == 0
+
+
 def test_contamination(spark, docs):
     items = spark.createDataFrame([(7, LONG[:300]), (8, "short TEXT"), (9, None)], "item_id bigint, text string")
     got = {r.doc_id: (r.n_hit > 0, r["items"]) for r in measure_contamination(docs, items).collect()}
