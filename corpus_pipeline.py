@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from telefeat.llm import decontaminate, jaccard, pieces, substrings, toxicity
 from telefeat.llm.common import read_table, stored
 
-# Fifty words take at least this many bytes.
-REPEATED_BYTES = 200
+# A passage is cut if it has over fifty words. It is looked for by this many bytes, which fifty words of prose exceed;
+# passages of very short words, under four letters with their space, can have more words and yet stay.
+REPEATED_BYTES, REPEATED_WORDS = 200, 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,16 +51,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, their texts without repeated passages.
+    """All documents, their texts without passages of over fifty words that occur again.
 
     A repeated row stays once and is no repeat of itself. Bytes of a letter that a cut has split go
     too. A null text stays null.
     """
     rows = distinct_rows(docs)
-    kept = substrings.remove_repeats(rows.select(F.col("row key").alias("doc_id"), "text"), REPEATED_BYTES).select(
-        F.col("doc_id").alias("row key"),
-        F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-        .otherwise(F.col("kept").cast("string")).alias("kept text"))
+    cut = substrings.remove_repeats(rows.select(F.col("row key").alias("doc_id"), "text"), REPEATED_BYTES, least_words=REPEATED_WORDS)
+    kept = cut.select(F.col("doc_id").alias("row key"), substrings.kept_text().alias("kept text"))
     others = rows.withColumn("text", F.col("text").isNotNull()).join(kept, "row key")
     text = F.when(F.col("text"), F.col("kept text"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
