@@ -84,8 +84,8 @@ def texts_of(batch: pa.RecordBatch, at: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """`doc_id` and the compressed `text` of each row, stored with a number of its own in `row`."""
+def packed(docs: DataFrame, unique_ids: bool) -> DataFrame:
+    """`doc_id` and the compressed `text` of each row, and `row`, its unique id or else a number that is stored with it."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
@@ -93,6 +93,8 @@ def packed(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([squeeze((t or "").encode()) for t in batch.column(1).to_pylist()], pa.binary())], ["doc_id", "text"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, "doc_id bigint, text binary")
+    if unique_ids:
+        return rows.withColumn("row", F.col("doc_id"))
     return stored(rows.withColumn("row", F.monotonically_increasing_id()), "packed-texts")
 
 
@@ -188,15 +190,16 @@ def find_repeats(texts: DataFrame, size: int, most_kinds: int) -> DataFrame:
     return marked.where("equal").select("row", "start", "count").union(found)
 
 
-def remove_repeats(docs: DataFrame, size: int = 400, most_kinds: int = 1000, least_words: int = 0) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 400, most_kinds: int = 1000, least_words: int = 0, unique_ids: bool = False) -> DataFrame:
     """`doc_id`, `kept` (the remaining bytes), `n_bytes`, `n_removed`, `n_spans` of each row.
 
     Removes every byte covered by a string of `size` bytes that also starts anywhere else, in the
     same text or another; strings don't reach across texts. All copies go. With `least_words`, stretches
     of fewer words stay. A null text is empty. Rows count one by one, whether or not their doc_id is null
-    or repeated. A text is held by one task at a time, whatever its length.
+    or repeated; a caller who knows that each row has a doc_id of its own can say so with `unique_ids`, which
+    saves a stored copy of the texts. A text is held by one task at a time, whatever its length.
     """
-    texts = packed(docs)
+    texts = packed(docs, unique_ids)
     runs = find_repeats(texts, size, most_kinds).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,7 @@ def test_repeats_match_counting(spark, most_kinds):
     texts = ["".join(draw.choice([word(draw.randrange(50)), draw.choice(shared), draw.choice(shared)[draw.randrange(25) :]]) for _ in range(draw.randrange(8)))
              for _ in range(120)] + ["a" * 500, word(3)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, 40, most_kinds).collect()}
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, 40, most_kinds, unique_ids=most_kinds > 1).collect()}
     assert got == dict(enumerate(removed_by_counting([t.encode() for t in texts], 40)))
 
 
