@@ -57,7 +57,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     too. A null text stays null.
     """
     rows = distinct_rows(docs)
-    cut = substrings.remove_repeats(rows.select(F.col("row key").alias("doc_id"), "text"), REPEATED_BYTES, least_words=REPEATED_WORDS)
+    keyed = rows.select(F.col("row key").alias("doc_id"), "text")
+    cut = substrings.remove_repeats(keyed, REPEATED_BYTES, least_words=REPEATED_WORDS, unique_ids=True)
     kept = cut.select(F.col("doc_id").alias("row key"), substrings.kept_text().alias("kept text"))
     others = rows.withColumn("text", F.col("text").isNotNull()).join(kept, "row key")
     text = F.when(F.col("text"), F.col("kept text"))
