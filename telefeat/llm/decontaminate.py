@@ -1,9 +1,10 @@
-"""Benchmark passages in a corpus, found through the places of their rarest words.
+"""Benchmark passages in a corpus, found through a positional inverted index.
 
-The corpus is cut into words once and stored. A window is some consecutive words of a benchmark
-item. For each window only the places of its rarest words in the corpus are listed, anew in each
-search; moved back by the words' places in the window, their lists agree where the window may
-start. The stored words decide there. Frequent words never have their places listed.
+The index has a posting for every word of the corpus: which word, which document, which place. Each
+stored file orders the postings of its documents by word, so indexing needs no shuffle. A window is
+some consecutive words of a benchmark item. For each window the lists of its rarest words are read;
+moved back by the words' places in the window, they agree where the window may start. Only documents
+with such a place are cut into words again, to decide there. Lists of frequent words are never joined.
 """
 
 from __future__ import annotations
@@ -24,18 +25,25 @@ def words_of(text: str) -> Column:
     return F.coalesce(F.array_remove(F.split(lowered, NOT_A_WORD), ""), F.array().cast("array<string>"))
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
-    """Have `df` sent to all workers if it is counted to be small; a shuffle joins it otherwise."""
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+def broadcast_if_small(df: DataFrame, most_rows: int = 200_000, most_bytes: int = 64 << 20) -> DataFrame:
+    """Have `df` sent to all workers if it is measured to be small; a shuffle joins it otherwise."""
+    size = F.coalesce(F.sum(F.octet_length(F.struct("*").cast("string"))), F.lit(0))
+    rows, held = df.limit(most_rows + 1).agg(F.count("*"), size).first()
+    return F.broadcast(df) if rows <= most_rows and held <= most_bytes else df
 
 
-def index_words(docs: DataFrame) -> DataFrame:
-    """The stored words of each document: `doc_id`, `version` (a hash of the text), `line`, `n_words`.
+def named(docs: DataFrame) -> DataFrame:
+    """`docs` as `doc_id`, `version` (a hash of the text), `doc` (a hash of both) and `text`.
 
-    `line` has the words with a space between them. Repeated doc_ids are told apart by their text.
+    Repeated doc_ids are told apart by their text.
     """
-    words = docs.select("doc_id", F.xxhash64("text").alias("version"), words_of("text").alias("words"))
-    return stored(words.select("doc_id", "version", F.array_join("words", " ").alias("line"), F.size("words").cast("long").alias("n_words")), "words")
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), F.xxhash64("doc_id", "text").alias("doc"), "text")
+
+
+def index_postings(docs: DataFrame) -> DataFrame:
+    """The stored postings of all words of `docs`: `word` (a hash), `doc`, `pos` (from 0)."""
+    words = named(docs).select("doc", F.posexplode(words_of("text")).alias("pos", "spelling"))
+    return stored(words.select(F.xxhash64("spelling").alias("word"), "doc", "pos").sortWithinPartitions("word", "doc", "pos"), "postings")
 
 
 def benchmark_windows(items: DataFrame, size: int = 13) -> DataFrame:
@@ -51,37 +59,34 @@ def rarest_words(index: DataFrame, windows: DataFrame, lists: int) -> DataFrame:
 
     A window with a word that the corpus lacks can't occur and is left out.
     """
-    places = windows.select("window", F.size("phrase").alias("length"), F.posexplode("phrase").alias("offset", "word"))
-    vocabulary = broadcast_if_small(places.select("word").distinct())
-    frequency = index.select(F.explode(F.split("line", " ")).alias("word")).join(vocabulary, "word").groupBy("word").count()
+    places = windows.select("window", F.size("phrase").alias("length"), F.posexplode("phrase").alias("offset", "spelling")).withColumn("word", F.xxhash64("spelling"))
     rank = F.row_number().over(Window.partitionBy("window").orderBy("count", "word", "offset"))
     known = F.count("*").over(Window.partitionBy("window"))
-    return stored(places.join(frequency, "word").select("*", rank.alias("rank"), known.alias("known"))
+    return stored(places.join(index.groupBy("word").count(), "word").select("*", rank.alias("rank"), known.alias("known"))
                   .where((F.col("known") == F.col("length")) & (F.col("rank") <= lists))
                   .select("word", "offset", "window", F.least(F.lit(lists), "length").alias("asked")), "rarest-words")
 
 
-def find_windows(index: DataFrame, windows: DataFrame, slack: int = 0) -> DataFrame:
-    """Where windows occur: `doc_id`, `version`, `start` (from 0), `length`, `items`.
+def find_windows(docs: DataFrame, index: DataFrame, windows: DataFrame, slack: int = 0) -> DataFrame:
+    """Where windows occur in `docs`: `doc_id`, `version`, `start` (from 0), `length`, `items`.
 
-    With `slack`, a window also matches where all its words stand, in any order, within the stretch
-    that begins `slack` words before it and ends as many after, aligned at its rarest word.
+    `index` holds the postings of `docs`. With `slack`, a window also matches where all its words
+    stand, in any order, within the stretch that begins `slack` words before it and ends as many
+    after, aligned at its rarest word.
     """
     rarest = rarest_words(index, windows, lists=1 if slack else 2)
     start = F.col("pos") - F.col("offset")
-    postings = index.select("doc_id", "version", F.posexplode(F.split("line", " ")).alias("pos", "word")).join(broadcast_if_small(rarest), "word")
-    starts = (postings.select("doc_id", "version", "window", "asked", "offset", start.alias("start"))
-              .groupBy("doc_id", "version", "window", "start").agg(F.count_distinct("offset").alias("agree"), F.max("asked").alias("asked"))
+    starts = (index.join(broadcast_if_small(rarest), "word").select("doc", "window", "asked", "offset", start.alias("start"))
+              .groupBy("doc", "window", "start").agg(F.count_distinct("offset").alias("agree"), F.max("asked").alias("asked"))
               .where("agree = asked"))
-    possible = (starts.join(broadcast_if_small(windows), "window")
-                .groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg(F.collect_list(F.struct("start", "phrase", "items")).alias("found")))
+    possible = stored(starts.join(broadcast_if_small(windows), "window").groupBy("doc").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("found")), "possible-places")
     length = F.size("m.phrase")
     first = F.greatest(F.lit(0), F.col("m.start") - slack)
     stretch = F.slice("words", first + 1, F.greatest(F.lit(0), F.col("m.start") + length + slack - first))
     match = F.size(F.array_except("m.phrase", stretch)) == 0 if slack else (F.col("m.start") >= 0) & (stretch == F.col("m.phrase"))
-    # Equal rows of the index give equal matches; one of them is enough.
-    texts = index.join(possible, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")))
-    return (texts.select("doc_id", "version", F.split("line", " ").alias("words"), F.explode("found").alias("m")).where(match)
+    # Equal documents give equal matches; one of them is enough.
+    texts = named(docs).join(broadcast_if_small(possible), "doc")
+    return (texts.select("doc_id", "version", words_of("text").alias("words"), "found").select("doc_id", "version", "words", F.explode("found").alias("m")).where(match)
             .select("doc_id", "version", F.col("m.start").alias("start"), length.alias("length"), F.col("m.items").alias("items")))
 
 
@@ -91,15 +96,15 @@ def measure_contamination(docs: DataFrame, items: DataFrame, window: int = 13) -
     `n_hit` counts the words inside any occurrence of a window. Documents without words have none.
     Items without an id count as hits, but can't be named.
     """
-    index = index_words(docs)
-    matches = find_windows(index, benchmark_windows(items, window))
+    matches = find_windows(docs, index_postings(docs), benchmark_windows(items, window))
     spans = F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))))
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda a, s: F.struct(
         (a["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(a["end"], s["start"]))).alias("n"), F.greatest(a["end"], s["end"]).alias("end")))
     found = (matches.groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of"))
              .agg(spans.alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
              .select("id", "of", covered["n"].cast("long").alias("n_hit"), "items"))
-    return index.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left").select(
+    sizes = named(docs).select("doc_id", "version", F.size(words_of("text")).cast("long").alias("n_words"))
+    return sizes.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left").select(
         "doc_id", "version", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast(items.select(F.array("item_id")).schema[0].dataType)).alias("items"))
 
@@ -112,6 +117,6 @@ def is_contaminated() -> Column:
 def contamination_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document is benchmark text, and which items it holds."""
     measured = measure_contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
-    named = F.concat_ws(",", F.sort_array(F.transform("items", lambda i: i.cast("string"))))
+    ids = F.concat_ws(",", F.sort_array(F.transform("items", lambda i: i.cast("string"))))
     return measured.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                           F.sha2(named, 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
+                           F.sha2(ids, 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
