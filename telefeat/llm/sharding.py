@@ -3,18 +3,22 @@
 The number of rows that every source block sends to every target cell is drawn beforehand from
 the multivariate hypergeometric law, the law that a uniform permutation of all rows would give.
 Blocks then permute their rows locally and deal them out by these counts, and cells permute what
-they receive. No global sort takes place, and shard sizes differ by one row at most.
+they receive. Blocks and cells are cut into strips by hash, whose counted sizes say where each strip
+begins, so a task sorts one strip however large the data set is. No global sort takes place, and
+shard sizes differ by one row at most.
 """
 
 from __future__ import annotations
 
 import math
 import random
+from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telefeat.llm.common import read_table, without
+from telefeat.llm.common import read_table, stored, without
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
@@ -60,39 +64,52 @@ def communication_matrix(block_rows: list[int], cell_rows: list[int], seed: int)
     return matrix
 
 
-def shuffle_into_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", seed: int = 20,
-                        rows_per_block: int = 25_000, max_blocks: int = 1000) -> DataFrame:
+def strip_starts(rows: DataFrame, group: str, strip: str) -> DataFrame:
+    """How many rows of each `group` lie in earlier strips: `group`, `strip`, `before`, `rows`."""
+    earlier = Window.partitionBy(group).orderBy(strip).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(group, strip).agg(F.count("*").alias("rows"))
+    return stored(sizes.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))), "strips")
+
+
+def shuffle_into_shards(docs: DataFrame, shards: int = 16, keys: Sequence[str] = ("doc_id", "text"), seed: int = 20,
+                        rows_per_strip: int = 25_000, max_blocks: int = 1000) -> DataFrame:
     """`docs` with `shard` (from 0) and `slot`, the row's place within its shard (gapless from 0).
 
     Any row may have any value, null included; columns already named shard or slot are replaced.
-    Equal keys share a source block, and each of their rows still gets a place of its own. An empty
-    table gives an empty result. The matrix is bounded by `max_blocks` squared (and by `shards`);
-    beyond max_blocks * rows_per_block rows, blocks grow instead.
+    Chance is drawn from a hash of `keys`. Rows that agree in all of them share a strip, and each
+    still gets a place of its own. An empty table gives an empty result. The matrix is bounded by
+    `max_blocks` squared (and by `shards`); larger tables have more strips to a block.
     """
     spark = docs.sparkSession
     docs = without(docs, "shard", "slot")
     total = docs.count()
-    n_blocks = max(1, min(max_blocks, math.ceil(total / rows_per_block)))
-    draw = lambda i: F.xxhash64(F.lit(seed + i), F.col(key))
-    block = F.pmod(draw(0), F.lit(n_blocks)).cast("int")
-    counts = dict(docs.groupBy(block.alias("block")).count().collect())
-    per_cell = max(rows_per_block, math.ceil(total / max_blocks))
+    n_blocks = max(1, min(max_blocks, math.ceil(total / rows_per_strip)))
+    per_cell = max(rows_per_strip, math.ceil(total / max_blocks))
+    strips = max(1, math.ceil(total / n_blocks / rows_per_strip))
+    draw = lambda i: F.xxhash64(F.lit(seed + i), *keys)
+    among = lambda n, i: F.pmod(draw(i), F.lit(n)).cast("int")
+    drawn = [among(n_blocks, 0).alias("block"), among(strips, 1).alias("strip"), draw(2).alias("here"), among(strips, 3).alias("cell_strip"), draw(4).alias("there")]
+
+    starts = strip_starts(docs.select(*drawn), "block", "strip")
+    counts = dict(starts.groupBy("block").agg(F.sum("rows")).collect())
     cells = []  # shard, first slot, rows
     for shard in range(shards):
         size = total // shards + (shard < total % shards)
         cells += [(shard, at, min(per_cell, size - at)) for at in range(0, max(size, 1), per_cell)]
     matrix = communication_matrix([counts.get(b, 0) for b in range(n_blocks)], [c[2] for c in cells], seed)
-    cuts = spark.createDataFrame(
-        [(b, [sum(row[: i + 1]) for i in range(len(row))]) for b, row in enumerate(matrix)],
-        "block int, cuts array<bigint>")
+    cuts = F.broadcast(spark.createDataFrame([(b, list(accumulate(row))) for b, row in enumerate(matrix)], "block int, cuts array<bigint>"))
     places = F.array(*[F.struct(F.lit(s).alias("shard"), F.lit(at).cast("bigint").alias("first")) for s, at, _ in cells])
+    # Rows that tie in both draws are alike in all that follows, so every evaluation deals out the same counts.
+    rank = lambda group, strip, *order: F.row_number().over(Window.partitionBy(group, strip).orderBy(*order)) - 1 + F.col("before")
+
+    def dealt(*columns: Column) -> DataFrame:
+        """The rows with the cell that the matrix sends them to."""
+        ranked = docs.select(*columns, *drawn).join(starts.drop("rows"), ["block", "strip"]).withColumn("rank", rank("block", "strip", "here", "there"))
+        return ranked.drop("before").join(cuts, "block").withColumn("cell", F.size(F.filter("cuts", lambda cut: cut <= F.col("rank"))))
 
-    rows = docs.select(F.struct("*").alias("row"), block.alias("block"), draw(1).alias("here"), draw(2).alias("there"))
-    permuted = rows.withColumn("rank", F.row_number().over(Window.partitionBy("block").orderBy("here")) - 1)
-    dealt = permuted.join(cuts, "block").select(
-        "row", "there", F.size(F.filter("cuts", lambda cut: cut <= F.col("rank"))).alias("cell"))
-    slot = F.row_number().over(Window.partitionBy("cell").orderBy("there")) - 1
-    return (dealt.withColumn("at", slot).withColumn("place", F.get(places, F.col("cell")))
+    arrivals = strip_starts(dealt(), "cell", "cell_strip").drop("rows")
+    return (dealt(F.struct("*").alias("row")).select("row", "cell", "cell_strip", "here", "there").join(arrivals, ["cell", "cell_strip"])
+            .withColumn("at", rank("cell", "cell_strip", "there", "here")).withColumn("place", F.get(places, F.col("cell")))
             .select("row.*", F.col("place.shard").alias("shard"), (F.col("place.first") + F.col("at")).alias("slot")))
 
 

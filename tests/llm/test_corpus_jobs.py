@@ -89,7 +89,7 @@ def test_contamination(spark, docs):
 
 
 def test_shards_are_even(docs):
-    rows = shuffle_into_shards(docs, shards=4, rows_per_block=2).collect()
+    rows = shuffle_into_shards(docs, shards=4, rows_per_strip=2).collect()
     assert sorted((r.shard, r.slot) for r in rows) == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0), (3, 0)]
     assert shuffle_into_shards(docs.limit(0)).count() == 0
 
