@@ -1,10 +1,10 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
 Vectors have integer components, each of which is a posting: dimension, vector, impact. An index
-block holds the postings of some thousand vectors in segments of falling impact. A batch of queries
-takes in one segment at a time. What the unread segments can still add to a vector's score is
-bounded by the norm of its unread part, so most vectors are soon proved out of the top k; reading
-stops when few are left, and those are scored again exactly.
+block holds the posting lists of some thousand vectors in segments of falling impact. A query takes
+in one segment at a time. What the unread segments can still add to a vector's score is bounded by
+the norm of its unread part, so most vectors are soon proved out of the top k; a query stops reading
+when few are left, and those are scored again exactly.
 """
 
 from __future__ import annotations
@@ -35,36 +35,48 @@ def quantised(vectors: DataFrame, scale: int = 256, vector: str = "embedding", k
 
 
 class ImpactIndex:
-    """Vectors of one block, and their postings in segments whose impact halves each time."""
+    """Posting lists of one block's vectors, a list per dimension, in segments whose impact halves each time.
+
+    `read` counts the postings that searches have taken in, one for each query that used it.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.vectors, self.read = ids, vectors, 0
         size, self.segments = np.abs(vectors), []
         top = int(size.max(initial=0)).bit_length()
         for bits in range(top, 0, -1):
-            low = 0 if bits <= max(1, top - 6) else 1 << (bits - 1)  # the last segment takes all small impacts
-            postings = np.where((size >= low) & (size < 1 << bits), vectors, 0).astype(np.float64)
+            low = 1 if bits <= top - 6 else 1 << (bits - 1)  # the last segment takes all small impacts
+            dimension, row = np.nonzero(((size >= low) & (size < 1 << bits)).T)
+            cuts = np.searchsorted(dimension, np.arange(vectors.shape[1] + 1))
+            lists = [(d, row[i:j], vectors[row[i:j], d].astype(np.float64)) for d, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
             unread = np.where(size < low, vectors, 0).astype(np.float64)
-            self.segments.append((postings, np.sqrt((unread**2).sum(axis=1))))
-            if not low:
+            self.segments.append((lists, np.sqrt((unread**2).sum(axis=1))))
+            if low == 1:
                 break
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, few: int = 64) -> tuple[np.ndarray, ...]:
-        """Query ids, vector ids and scores of the k best vectors of each query, ties to the smaller id."""
+        """Query ids, vector ids and scores of the k best vectors of each query, ties to the smaller id.
+
+        A query reads no further segment once at most `few` vectors can still be among its best.
+        """
         weights = queries.astype(np.float64)
-        norms = np.sqrt((weights**2).sum(axis=1))[:, None]
-        own = query_ids[:, None] == self.ids[None, :]
-        scores = np.where(own, -np.inf, 0.0)
-        possible = ~own
-        for postings, unread in self.segments:
-            scores += weights @ postings.T
-            slack = norms * (unread[None, :] + 1e-9 * (1 + np.abs(self.vectors).max(initial=0)))
+        norms = np.sqrt((weights**2).sum(axis=1))
+        own = self.ids[:, None] == query_ids[None, :]
+        possible, reading, scores = ~own, np.arange(len(query_ids)), np.where(own, -np.inf, 0.0)
+        rounding = 1e-9 * (1 + np.abs(self.vectors).max(initial=0))
+        for lists, unread in self.segments:
+            for d, rows, impacts in lists:
+                scores[rows] += impacts[:, None] * weights[reading, d]
+                self.read += len(rows) * len(reading)
             if len(self.ids) > k:
-                proved = np.partition(scores - slack, -k, axis=1)[:, -k, None]
-                possible = (scores + slack >= proved) & ~own
-            if possible.sum() <= few * len(query_ids):
+                slack = (unread[:, None] + rounding) * norms[reading]
+                proved = np.partition(scores - slack, -k, axis=0)[-k]
+                possible[:, reading] = (scores + slack >= proved) & ~own[:, reading]
+            more = possible[:, reading].sum(axis=0) > few
+            reading, scores = reading[more], scores[:, more]
+            if not len(reading):
                 break
-        q, v = np.nonzero(possible)
+        q, v = np.nonzero(possible.T)
         exact = np.concatenate([np.einsum("ij,ij->i", queries[q[i : i + 65536]].astype(np.int64), self.vectors[v[i : i + 65536]].astype(np.int64))
                                 for i in range(0, max(1, len(q)), 65536)])
         order = np.lexsort((self.ids[v], -exact, q))
