@@ -54,7 +54,7 @@ class ImpactIndex:
             if low == 1:
                 break
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, few: int = 64) -> tuple[np.ndarray, ...]:
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, few: int = 512) -> tuple[np.ndarray, ...]:
         """Query ids, vector ids and scores of the k best vectors of each query, ties to the smaller id.
 
         A query reads no further segment once at most `few` vectors can still be among its best.
@@ -109,7 +109,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int =
         found = []
         if mine.num_rows and asked.num_rows:
             index, (ids, rows) = ImpactIndex(*arrays(mine)), arrays(asked)
-            found = [index.search(ids[i : i + 256], rows[i : i + 256], k) for i in range(0, len(ids), 256)]
+            found = [index.search(ids[i : i + 16], rows[i : i + 16], k) for i in range(0, len(ids), 16)]
         columns = [np.concatenate(c) for c in zip(*found)] or [np.array([], np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, columns))))
 
