@@ -6,12 +6,14 @@ from longer notices with words left out, and, as unknown, from sentences that on
 licence and from ordinary paragraphs of the corpus. The least accepted probability is calibrated on
 unknown sentences that training did not see. A prediction counts only if the paragraph also holds
 most of one template of that family. Paragraphs are the sentences of single lines and, for notices
-wrapped over several lines, the sentence around each line break. One that names several licences
-counts for the likeliest.
+wrapped over several lines, the sentence around each line break. One that names several licences is
+read once for each, without the names of the others.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, NGram, VectorAssembler
@@ -24,9 +26,8 @@ from telefeat.session import work_dir
 
 UNKNOWN = "unknown"
 LEAST_SIMILARITY = 0.7
-REACH = 180  # characters on either side of a line break; the longest template has 115
 SENTENCE_END = r"[.!?;]\s+"
-# Every notice has one of these words; only paragraphs that hold one are classified.
+# Paragraphs with one of these words may be notices, so none is a plain example.
 MARKS = r"(?i)licen[sc]e|public domain|reserved|permission|redistribution|copying|\bcc0"
 
 # Names of licences, in lower case and without punctuation.
@@ -101,6 +102,39 @@ def templates(family: str) -> list[list[str]]:
 FAMILIES = sorted({*NAMES, *NOTICES})
 
 
+def _spelled(texts: list[str]) -> str:
+    """A pattern for lower-case texts of whole words, whatever stands between these; the longest are tried first."""
+    either = "|".join(sorted(texts, key=len, reverse=True)).replace("license", "licen[sc]e").replace(" ", "[^a-z0-9]+")
+    return f"(?<![a-z0-9])(?:{either})(?![a-z0-9])"
+
+
+def marks(least_similarity: float) -> str:
+    """A pattern that every lower-case paragraph fits which holds this share of any template.
+
+    Of each template it has one word pair more than a paragraph may lack, the longest and so rarest ones.
+    """
+    every = [set(t) for family in FAMILIES for t in templates(family)]
+    chosen: set[str] = set()
+    for template in sorted(every, key=lambda t: (len(t), sorted(t))):
+        lacking = len(template) - max(1, math.ceil(least_similarity * len(template) - 1e-9))
+        best = sorted(template - chosen, key=lambda pair: (len(pair), pair), reverse=True)
+        chosen.update(best[: max(0, lacking + 1 - len(template & chosen))])
+    return _spelled(sorted(chosen))
+
+
+def _named(family: str) -> str:
+    return _spelled(NAMES[family] + IDENTIFIERS.get(family, []))
+
+
+def without_names(text: Column, families: Column) -> Column:
+    """Lower-case `text` without the licence names of `families`, and without the "and", "or" and "the" that go with them."""
+    gap, joint = "[^a-z0-9]+", "(?<![a-z0-9])(?:and|or|and/or)"
+    article = f"(?:(?<![a-z0-9])(?:the|an?){gap})?"
+    patterns = {f: f"{joint}{gap}{article}{_named(f)}|{article}{_named(f)}(?:{gap}{joint}(?![a-z0-9]))?" for f in NAMES}
+    known = F.create_map(*[F.lit(x) for item in patterns.items() for x in item])
+    return F.when(F.size(families) == 0, text).otherwise(F.regexp_replace(text, F.array_join(F.transform(families, lambda f: known[f]), "|"), " "))
+
+
 def _examples(spark: SparkSession, per_notice: int) -> DataFrame:
     """`family` and `paragraph` of names in phrases, and of notices with words left out; mentions and fragments are unknown."""
     pairs = [(family, phrase.format(name)) for names, phrases in ((NAMES, PHRASES), (IDENTIFIERS, IDENTIFIER_PHRASES))
@@ -129,8 +163,8 @@ def line_breaks(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.transform(F.split("text", "\n"), lambda line: F.trim(line, F.lit(" \t\r*#/;-"))), lambda line: line != "")
     most_lines = max(len(t.split()) for ts in NOTICES.values() for t in ts)
     sides = F.transform("lines", lambda line, i: F.struct(
-        F.element_at(F.split(F.substring(line, -REACH, REACH), SENTENCE_END), -1).alias("before"),
-        F.get(F.split(F.substring(F.array_join(F.slice("lines", i + 2, most_lines), " "), 1, REACH), SENTENCE_END), F.lit(0)).alias("after")))
+        F.element_at(F.split(line, SENTENCE_END), -1).alias("before"),
+        F.get(F.split(F.array_join(F.slice("lines", i + 2, most_lines), " "), SENTENCE_END, 2), F.lit(0)).alias("after")))
     return (docs.select("doc_id", lines.alias("lines")).select("doc_id", F.inline(sides)).where(r"after != '' and not before rlike '[.!?;]$'")
             .select("doc_id", F.concat_ws(" ", "before", "after").alias("paragraph"), "before", "after"))
 
@@ -172,12 +206,13 @@ def sample(docs: DataFrame, most: int) -> DataFrame:
 def train_classifier(docs: DataFrame, per_notice: int = 40, sampled_docs: int = 1000, false_positives: float = 0.01) -> LicenceClassifier:
     """Fit on examples and on the paragraphs of at most `sampled_docs` documents, chosen by hash of doc_id.
 
-    Sampled paragraphs with a mark of notices are left out, as they may be some. A third of the
+    Sampled paragraphs with words of notices are left out, as they may be some. A third of the
     unknown examples is kept from training. Of those, at most the share `false_positives` may pass,
     not counting those that no template confirms.
     """
     spark = docs.sparkSession
-    plain = paragraphs(sample(docs, sampled_docs)).where(~F.col("paragraph").rlike(MARKS)).select(F.lit(UNKNOWN).alias("family"), "paragraph")
+    may_be_notice = F.col("paragraph").rlike(MARKS) | F.lower("paragraph").rlike(marks(LEAST_SIMILARITY))
+    plain = paragraphs(sample(docs, sampled_docs)).where(~may_be_notice).select(F.lit(UNKNOWN).alias("family"), "paragraph")
     examples = _examples(spark, per_notice)
     unseen = (F.col("family") == UNKNOWN) & (F.pmod(F.xxhash64("paragraph"), F.lit(3)) == 0)
     families = [UNKNOWN, *FAMILIES]
@@ -206,17 +241,32 @@ def train_classifier(docs: DataFrame, per_notice: int = 40, sampled_docs: int =
 def find_licences(docs: DataFrame, classifier: LicenceClassifier, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """`doc_id`, `paragraph`, `family`, `probability`, `similarity` of each confirmed notice.
 
-    Null and empty texts have no paragraphs. The sentence around a line break counts only if neither
-    side is a notice alone, as that side is found by itself. Rows that share a doc_id are each searched.
+    A paragraph has a row for each licence that it grants. Null and empty texts have no paragraphs. The
+    sentence around a line break counts only for licences that neither side grants alone, as that side is
+    found by itself. Rows that share a doc_id are each searched.
     """
-    is_notice = (F.col("probability") >= classifier.least) & (F.col("similarity") >= least_similarity)
-    found = ["doc_id", "paragraph", "family", "probability", "similarity"]
+    can_match = F.col("paragraph").rlike(marks(least_similarity))
+    named = F.array_compact(F.array(*[F.when(F.col("lower").rlike(_named(f)), F.lit(f)) for f in NAMES]))
+    # The text is read for each named licence without the others' names, and for notices that need no name without any.
+    readings = F.transform(F.concat("named", F.array(F.lit(None).cast("string"))), lambda f: F.struct(
+        f.alias("only"), F.filter("named", lambda g: ~g.eqNullSafe(f)).alias("others")))
+    is_notice = ((F.col("probability") >= classifier.least) & (F.col("similarity") >= least_similarity)
+                 & F.coalesce(F.col("family") == F.col("only"), ~F.array_contains("others", F.col("family"))))
+
+    def search(texts: DataFrame) -> DataFrame:
+        """The notices of `texts`, whose columns are kept in `whole`."""
+        lower = texts.select(F.struct(*texts.columns).alias("whole"), F.lower("paragraph").alias("lower")).where(F.col("lower").rlike(marks(least_similarity)))
+        read = lower.withColumn("named", named).select("whole", "lower", F.inline(readings))
+        return classifier.predict(read.select("whole", "only", "others", without_names(F.col("lower"), F.col("others")).alias("paragraph")).where(can_match)).where(is_notice)
+
+    found = [F.col(f"whole.{c}") for c in ("doc_id", "paragraph")] + [F.col(c) for c in ("family", "probability", "similarity")]
     docs = docs.select("doc_id", "text")
-    wrapped = classifier.predict(line_breaks(docs).where(F.col("paragraph").rlike(MARKS))).where(is_notice)
+    wrapped = search(line_breaks(docs))
     for side in ("before", "after"):
-        alone = classifier.predict(wrapped.select(F.struct(*found, "before", "after").alias("whole"), F.col(side).alias("paragraph")))
-        wrapped = alone.where(~is_notice).select("whole.*")
-    return classifier.predict(paragraphs(docs).where(F.col("paragraph").rlike(MARKS))).where(is_notice).select(found).union(wrapped.select(found))
+        notice = F.struct("whole", "only", "others", "family", "probability", "similarity").alias("notice")
+        alone = classifier.predict(wrapped.select(notice, "only", "others", without_names(F.lower(f"whole.{side}"), F.col("others")).alias("paragraph")))
+        wrapped = alone.where(~(is_notice & (F.col("family") == F.col("notice.family")))).select("notice.*")
+    return search(paragraphs(docs)).select(found).union(wrapped.select(found))
 
 
 def scan_licences_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Licence notices that training did not see, against sentences that only look like notices."""
 
+import math
 import re
 
 import pytest
 
-from telefeat.llm.licences import find_licences, scan_licences_job, train_classifier
+from telefeat.llm.licences import FAMILIES, find_licences, marks, scan_licences_job, templates, train_classifier
 from tests.conftest import data_dir
 
 NOTICES = {
@@ -73,6 +74,30 @@ def test_notices_are_told_from_near_misses(spark, classifier):
     assert len(got & want) >= 0.9 * len(want) and len(got & want) >= 0.9 * len(got), wrong
 
 
+def test_every_licence_of_a_paragraph_is_found(spark, classifier):
+    cases = {
+        "Released under MPL 2.0": {"mpl"},
+        "Released under the GNU GPL": {"gpl"},
+        "Licensed under the MIT License or the Apache License, Version 2.0": {"mit", "apache"},
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": {"mit", "apache"},
+        "Released under the Mozilla Public License, the GNU General Public License or the GNU Lesser General Public License": {"mpl", "gpl", "lgpl"},
+        "Copyright 2019 Example Press, all rights reserved, released under the ISC License": {"isc", "proprietary"},
+        "// Licensed under the MIT License or the GNU General\n// Public License": {"mit", "gpl"},
+        f"This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License {'x' * 200}": {"gpl"},
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id bigint, text string")
+    got = {(r.doc_id, r.family) for r in find_licences(docs, classifier).collect()}
+    assert got == {(i, family) for i, families in enumerate(cases.values()) for family in families}
+
+
+def test_no_template_is_passed_over():
+    for family in FAMILIES:
+        for template in templates(family):
+            lacking = len(template) - math.ceil(0.7 * len(template))
+            pairs = [p for p in template if not re.search(marks(0.7), p)]
+            assert len(pairs) < len(template) - lacking, template
+
+
 def test_odd_rows(spark, classifier):
     long = "a plain word " * 60_000
     rows = [(1, None), (2, ""), (None, "MIT License"), (4, "MIT License"), (4, "MIT License"), (5, f"{long}\nReleased under the MIT License.\n{long}")]
