@@ -10,6 +10,8 @@ misses give NULLs, and without a cursor every latest row is kept.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,8 +110,8 @@ def changed_customer_ids(tables: SourceTables, since: str) -> DataFrame:
     return union_all(parts).distinct()
 
 
-def restrict_to_customers(tables: SourceTables, ids: DataFrame) -> SourceTables:
-    """The six tables cut down to the given customers.
+def restrict_to_customers(tables: SourceTables, ids: DataFrame, names: Sequence[str] = tuple(s.name for s in SOURCE_TABLES)) -> SourceTables:
+    """The six tables, or those of them in ``names``, cut down to the given customers.
 
     Latest rows are chosen per customer, so restricting first gives the same rows for those
     customers while the maxima and joins only touch their history.
@@ -118,13 +120,17 @@ def restrict_to_customers(tables: SourceTables, ids: DataFrame) -> SourceTables:
         col = SPECS[name].customer_col
         return df.join(ids.withColumnRenamed("customer_id", col), on=col, how="left_semi")
 
-    return tables.mapped(cut, [s.name for s in SOURCE_TABLES])
+    return tables.mapped(cut, names)
 
 
 def changed_customer_records(tables: SourceTables, since: str = AUDIT_CURSOR) -> DataFrame:
-    """Complete zero-filled records (no cursor on the history) of customers changed since ``since``."""
+    """Complete zero-filled records (no cursor on the history) of customers changed since ``since``.
+
+    Only subscribers are cut down to the changed customers, as every other table is joined to them. A join
+    of a whole history table with the ids would bring all rows of one busy customer into one task.
+    """
     ids = changed_customer_ids(tables, since)
-    feats = customer_features(restrict_to_customers(tables, ids), None, keep_key=True)
+    feats = customer_features(restrict_to_customers(tables, ids, ["subscriber"]), None, keep_key=True)
     return fill_zero(feats.drop(CURSOR_COLUMN), keep=("customer_id",))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telefeat.plans.audits import export_fanout, run_totals
-from telefeat.plans.features import customer_features, latest_snapshot_ordered, training_records
+from telefeat.plans.features import changed_customer_records, customer_features, latest_snapshot_ordered, training_records
 from telefeat.sources.tables import load_sources
 from telefeat.specs import BILLING, EXPORT_COLUMNS, FEATURE_NAMES, SNAPSHOT_FEATURES
 from tests.conftest import data_dir
@@ -115,3 +115,8 @@ def test_ties_of_one_customer_are_spread(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_changed_records_never_join_whole_histories_with_the_changed_ids(spark):
+    plan = changed_customer_records(edge_tables(spark), "2024-03-01T00:00:00")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftSemi") == 1
