@@ -12,10 +12,9 @@ contexts and clean ones do not; inflected forms of any language are thus covered
 
 from __future__ import annotations
 
-import json
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telefeat.llm.common import bounded, read_table, without
+from telefeat.llm.common import bounded, read_table, stored, without
 
 # Word classes in English, French, German and Spanish.
 THREATS = "kill hurt destroy tuer frapper détruire töten schlagen vernichten matar golpear destruir".split()
@@ -99,24 +98,28 @@ class Grammar:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
-def learn_insults(texts: list[tuple[str, int]], least_contexts: int = 6, most_clean: float = 0.01) -> list[str]:
-    """Word beginnings, or whole words, typical of toxic texts.
+def learn_insults(texts: DataFrame, least_contexts: int = 6, most_clean: float = 0.01) -> list[str]:
+    """Word beginnings, or whole words, typical of toxic texts, from `text` and `toxic`.
 
     Each is counted once for every different word before it, so that copies of one text do not
     make its words look typical. Of beginnings within each other, the shortest good one is kept.
     """
-    seen = {0: defaultdict(set), 1: defaultdict(set)}
-    for toxic in (1, 0):
-        for text in {t for t, y in texts if y == toxic}:
-            before = ""
-            for word in WORD.findall(text.lower()):
-                for part in (f"{word}$", *(word[:n] for n in PREFIX_SIZES if n <= len(word))):
-                    if toxic or part in seen[1]:
-                        seen[toxic][part].add(before)
-                before = word
-        if toxic:
-            seen[1] = defaultdict(set, {p: s for p, s in seen[1].items() if len(s) >= least_contexts})
-    good = {p for p, s in seen[1].items() if len(seen[0].get(p, ())) <= most_clean * len(s)}
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, 0):
+            found = set()
+            for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+                words = WORD.findall(text.lower())
+                found.update((before, word, toxic) for before, word in zip(["", *words], words))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found) if found else ([],) * 3, (pa.string(), pa.string(), pa.int32()))],
+                                             ["before", "word", "toxic"])
+
+    beginnings = [F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in PREFIX_SIZES]
+    parts = F.explode(F.array_compact(F.array(F.concat("word", F.lit("$")), *beginnings))).alias("part")
+    contexts = (texts.select("text", "toxic").mapInArrow(pairs, "before string, word string, toxic int").distinct()
+                .select("before", "toxic", parts).distinct().groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
+    typical = (F.col("toxic") >= max(1, least_contexts)) & (F.col("clean") <= F.lit(most_clean) * F.col("toxic"))
+    good = {r.part for r in contexts.where(typical).select("part").collect()}
     return sorted(p for p in good if not any(p[:n] in good for n in PREFIX_SIZES if n < len(p.rstrip("$")) or p[-1] == "$" and n < len(p)))
 
 
@@ -134,28 +137,29 @@ def fit_weights(found: list[Counter], labels: list[int], prior_strength: float =
 
 
 def train_grammar(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> tuple[list[str], dict[str, float]]:
-    """Learn from at most `per_class` toxic and twice as many clean labelled texts, in one task.
+    """Learn from at most `per_class` toxic and twice as many clean labelled texts, spread over tasks.
 
-    Rows enter by the hash of their doc_id. Without labels of either class, the prior weights hold
-    and no insult is known.
+    Rows enter by the hash of their doc_id. Only the numbers of matched clauses come together. Without
+    labels of either class, the prior weights hold and no insult is known.
     """
     order = F.xxhash64("doc_id")
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sample = (known.where("toxic = 1").orderBy(order).limit(per_class)
               .union(known.where("toxic = 0").orderBy(order).limit(2 * per_class)))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").where("text is not null")
+    texts = stored(rows.distinct(), "labelled-texts")
+    insults = learn_insults(texts)
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = sorted({(r["text"], r["toxic"]) for b in batches for r in b.to_pylist()})
-        if not texts:
-            return
-        insults = learn_insults(texts)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grammar = Grammar(insults, PRIOR)
-        weights = fit_weights([grammar.counts(t) for t, _ in texts], [y for _, y in texts])
-        yield pa.RecordBatch.from_pydict({"model": [json.dumps([insults, weights])]})
-
-    found = rows.repartition(1).mapInArrow(fit, "model string").first()
-    return tuple(json.loads(found.model)) if found else ([], dict(PRIOR))
+        for batch in bounded(batches, 0):
+            found = [grammar.counts(t) for t in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([[f[k] for k in KINDS] for f in found], pa.list_(pa.int32()))], ["text", "toxic", "found"])
+
+    counted = texts.mapInArrow(count, "text string, toxic int, found array<int>").orderBy("text", "toxic").select("found", "toxic").collect()
+    if not counted:
+        return [], dict(PRIOR)
+    return insults, fit_weights([Counter(dict(zip(KINDS, r.found))) for r in counted], [r.toxic for r in counted])
 
 
 def score_toxicity(docs: DataFrame, insults: list[str], weights: dict[str, float], text: str = "text", to: str = "score") -> DataFrame:

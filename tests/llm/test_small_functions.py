@@ -9,7 +9,7 @@ from telefeat.llm.lm import CountFilter, mix
 from telefeat.llm.pieces import WORD, Vocabulary, default_model
 from telefeat.llm.sharding import communication_matrix
 from telefeat.llm.topk import ImpactIndex
-from telefeat.llm.toxicity import PRIOR, Grammar
+from telefeat.llm.toxicity import PRIOR, Grammar, learn_insults
 
 
 def test_pieces_equal_the_library():
@@ -67,3 +67,10 @@ def test_grammar_weighs_clauses():
     grammar = Grammar(["fool$"], PRIOR)  # made-up lexicon
     assert [grammar.kind(c) for c in ("you fool", "a fool", "not a fool", "he said fool", "fools")] == ["addressed", "bare", "negated", "reported", None]
     assert grammar.score("you fool") > 0.7 > grammar.score("she said so") == grammar.score(None)
+
+
+def test_insults_are_counted_over_all_tasks(spark):
+    # Made up for the test: each text has the word after another one, so only together do they make it typical.
+    texts = [(f"{w} blorpish{end}", 1) for w, end in zip("one two three four five six".split(), ("", "", "ly", "", "ly", ""))]
+    texts += [(f"same gromp {i}", 1) for i in range(20)] + [(f"{w} table", y) for w in "abcdefg" for y in (0, 1)]
+    assert learn_insults(spark.createDataFrame(texts, "text string, toxic int").repartition(6)) == ["blor"]
