@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -120,9 +120,16 @@ def validate(df: DataFrame, rules: Sequence[tuple[str, Column]], key: str = "id"
     return valid, rejected
 
 
-def cascade_delete(df: DataFrame, ids: DataFrame, on: str) -> DataFrame:
-    """Rows whose ``on`` column is not among the ids; NULL references stay."""
-    return df.join(ids.withColumnRenamed("customer_id", on), on, "left_anti")
+def cascade_delete(df: DataFrame, ids: DataFrame, on: str, counts: Observation | None = None) -> DataFrame:
+    """Rows whose ``on`` column is not among the distinct ids; NULL references stay.
+
+    ``counts`` receives the number of rows ``before`` and ``after`` from the job that computes the result.
+    """
+    marked = flag_parent(df, ids.withColumnRenamed("customer_id", on), on, "_deleted")
+    if counts:
+        # Counted after the join, in the stage that gives the result, as Spark counts its tasks only once.
+        marked = marked.observe(counts, F.count(F.lit(1)).alias("before"), F.count_if(~F.col("_deleted")).alias("after"))
+    return marked.where(~F.col("_deleted")).select(*df.columns)
 
 
 def assign_ids(df: DataFrame, order_col: str, start: Column | int, id_col: str = "id",

@@ -11,7 +11,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telefeat.operators.relational import distinct_keys, union_all
@@ -73,35 +73,27 @@ def cascade_delete_customers(tables: SourceTables, root: str) -> DataFrame:
     """Write new versions of the six tables without the requested customers, then commit.
 
     Subscriber rows with a requested id and child rows referencing one are removed; rows with a
-    NULL customer stay. Returns rows before, removed and after per table, counted from the
-    written version.
+    NULL customer stay. Returns rows before, removed and after per table, counted by the write
+    itself, so that each table is read once.
     """
     spark = tables.spark
     version = f"v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     ids = deletion_ids(tables["deletion_requests"])
 
-    def rewrite(spec) -> None:
-        kept = cascade_delete(tables[spec.name], ids, spec.customer_col)
+    def rewrite(spec) -> tuple[str, int, int, int]:
+        counts = Observation()
+        kept = cascade_delete(tables[spec.name], ids, spec.customer_col, counts)
         kept.write.mode("overwrite").parquet(f"{root}/{version}/{spec.name}")
+        before, after = counts.get["before"], counts.get["after"]
+        return spec.name, before, before - after, after
 
     with ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
-        list(pool.map(rewrite, SOURCE_TABLES))
+        rewritten = list(pool.map(rewrite, SOURCE_TABLES))
     spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "version string, committed_at timestamp_ntz",
     ).write.mode("append").parquet(f"{root}/{_COMMITS}")
-    counts = []
-    for spec in SOURCE_TABLES:
-        before = tables[spec.name].agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(spec.name).alias("table_name"), F.lit("before").alias("k"), "n")
-        after = read_version(spark, root, spec.name, version).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(spec.name).alias("table_name"), F.lit("after").alias("k"), "n")
-        counts += [before, after]
-    pivoted = union_all(counts).groupBy("table_name").pivot("k", ["before", "after"]).agg(F.first("n"))
-    return pivoted.select(
-        "table_name", F.col("before").alias("rows_before"),
-        (F.col("before") - F.col("after")).alias("rows_removed"), F.col("after").alias("rows_after"),
-    )
+    return spark.createDataFrame(rewritten, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
 
 
 def merge_versions(df: DataFrame, key: str = "id", ts_col: str = "updated_at") -> DataFrame:

@@ -35,12 +35,16 @@ def refresh(tables: SourceTables, ledger: ExportLedger, state: str, run_ts: dt.d
     versions = f"{state}/tables"
     current = stored_tables(tables, versions)
     appended = ingest(current, f"{state}/billing_appended", f"{state}/quarantine", run_ts)
-    new = appended.select(*BILLING.columns).join(current["billing"].select("id"), "id", "left_anti").select(*BILLING.columns)
-    current = current.with_frames(billing=current["billing"].unionByName(new))
+    lines, first_id = appended.agg(F.count(F.lit(1)), F.min("id")).first()
+    if lines:
+        # Only a repeated cycle finds its lines stored. New ids are the greatest, so the scan skips all older rows.
+        stored = current["billing"].where(F.col("id") >= first_id).select("id")
+        new = appended.select(*BILLING.columns).join(stored, "id", "left_anti").select(*BILLING.columns)
+        current = current.with_frames(billing=current["billing"].unionByName(new))
     removed = cascade_delete_customers(current, versions).agg(F.sum("rows_removed")).first()[0]
     run = incremental_export(stored_tables(tables, versions), ledger, f"{state}/exports", run_ts).first()
     cursor = None if run else ledger.cursor(INCREMENTAL_JOB)
-    return (appended.count(), removed, *((run["rows"], run["cursor_in"], run["cursor_out"]) if run else (0, cursor, cursor)))
+    return (lines, removed, *((run["rows"], run["cursor_in"], run["cursor_out"]) if run else (0, cursor, cursor)))
 
 
 def scheduled_refresh_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

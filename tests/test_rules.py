@@ -1,6 +1,7 @@
 """Table rules: validation with quarantine, keys, references, cascades and id assignment."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -11,9 +12,9 @@ from telefeat.operators.rules import (
     stamp_audit_columns,
     validate,
 )
-from telefeat.plans.maintenance import cascade_delete_customers, cascade_delete_preview, merge_versions
+from telefeat.plans.maintenance import cascade_delete_customers, cascade_delete_preview, merge_versions, read_version
 from telefeat.plans.quality import validate_table
-from telefeat.specs import SOURCE_TABLES
+from telefeat.specs import SOURCE_TABLES, SPECS
 from tests.fixtures import edge_tables, frame, ts
 
 
@@ -78,6 +79,26 @@ def test_cascade_delete_removes_customer_and_children(spark, tmp_path):
     assert counts["device"] == (3, 0, 3)
 
 
+def test_cascade_delete_counts_while_it_writes(spark, tmp_path):
+    """Rows are computed once, also repeated ones and those without a customer; an empty table gives zeros."""
+    t = edge_tables(spark)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    bills = t["billing"].collect()
+    bills += [bills[0], *frame(spark, "billing", [{"id": 100, "created_at": ts("2024-01-01")}]).collect()]
+    source = spark.createDataFrame(spark.sparkContext.parallelize(bills, 2).map(counted), SPECS["billing"].schema)
+    t = t.with_frames(billing=source, device=t["device"].limit(0))
+    got = {r[0]: tuple(r)[1:] for r in cascade_delete_customers(t, str(tmp_path)).collect()}
+    assert computed.value == len(bills)
+    assert got["billing"] == (10, 2, 8) and got["device"] == (0, 0, 0) and len(got) == 6
+    stored = read_version(spark, str(tmp_path), "billing").collect()
+    assert Counter(stored) == Counter(r for r in bills if r.customer_id != 4)
+
+
 def test_merge_versions_keeps_newest_and_drops_ambiguous(spark):
     df = spark.createDataFrame(
         [(1, "a", ts("2024-01-01")), (1, "b", ts("2024-02-01")), (1, "b", ts("2024-02-01")),
