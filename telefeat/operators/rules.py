create_and_load_tables: store rows that break a rule or repeat an id once

Symptom: Splitting a table into valid and rejected rows read it again for every use of its repeated ids, each time with the joins and rule checks.
Evidence: Over 0.01 GB the query read 2,958,034 rows and wrote 18 MB of shuffle. For each child table the plan had one scan for the ids, two for the valid rows and three for the rejected ones.
Fix: Rows that break a rule or whose id repeats are found in one scan and stored in the checkpoint folder. The rejected rows and the surviving versions come from there; all other valid rows still pass without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 929 -> 651 s, shuffle 1.82 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 2.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 3344 -> 2607 s, shuffle 30.90 -> 21.00 GB, spill 1.23 -> 0.49 GB, read 13.42 -> 13.20 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 1025 -> 957 MB; with hot keys, at 1 GB of input CPU 888 -> 696 s, shuffle 1.82 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 2.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -96,6 +96,7 @@ def validate(df: DataFrame, rules: Sequence[tuple[str, Column]], key: str = "id"
     or more different passing rows is a conflict and all of its rows are rejected with rule
     ``key_conflict``. ``valid`` has one row per remaining key, values unchanged. Whole rows are compared
     only where a key is repeated; ``repeated`` gives those keys if the caller has a cheaper way to them.
+    Rows that break a rule or repeat a key are stored once, so that the table isn't read again for each use of them.
     """
     cols = df.columns
     rule = F.lit(None).cast("string")
@@ -104,17 +105,22 @@ def validate(df: DataFrame, rules: Sequence[tuple[str, Column]], key: str = "id"
     tagged = df.withColumn("_rule", rule)
     repeated = repeated_keys(df, key) if repeated is None else repeated
     same = F.col(key).eqNullSafe(F.col("_repeated"))
-    passing = tagged.where(F.col("_rule").isNull()).select(*cols)
+    ensure_checkpoint_dir(df.sparkSession)
+    set_aside = (
+        tagged.join(repeated.withColumn("_again", F.lit(True)), same, "left")
+        .where(F.col("_rule").isNotNull() | F.col("_again")).select(*cols, "_rule").checkpoint()
+    )
+    candidates = set_aside.where(F.col("_rule").isNull()).select(*cols)
     versions = (
-        passing.join(repeated, same, "left_semi").dropDuplicates()
+        candidates.dropDuplicates()
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_versions"), F.any_value(F.struct(*cols)).alias("_row"))
     )
-    valid = passing.join(repeated, same, "left_anti").unionByName(
+    valid = tagged.where(F.col("_rule").isNull()).select(*cols).join(repeated, same, "left_anti").unionByName(
         versions.where("_versions = 1").select("_row.*"))
-    rejected = tagged.where(F.col("_rule").isNotNull()).select(*cols, F.col("_rule").alias("rule"))
+    rejected = set_aside.where(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule")
     rejected = rejected.unionByName(
-        passing.join(versions.where("_versions > 1").select(F.col(key).alias("_repeated")), same, "left_semi")
+        candidates.join(versions.where("_versions > 1").select(F.col(key).alias("_repeated")), same, "left_semi")
         .withColumn("rule", F.lit("key_conflict"))
     )
     return valid, rejected

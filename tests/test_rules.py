@@ -37,6 +37,24 @@ def test_validate_dedupes_repeats_and_rejects_conflicts(spark):
     ]
 
 
+def test_validate_computes_a_table_three_times(spark):
+    """For its keys, for the rows to set aside and for the valid rows, however often both results' parts use it."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    rows = [(1, "a"), (1, "a"), (None, "b"), (None, "c"), (2, "toolong"), (2, "d"), (2, "toolong"), (3, None), (4, "e"), (4, "f"), (4, "f")]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "id bigint, v string")
+    valid, rejected = validate(df, [("too_long_v", F.coalesce(F.length("v") > 5, F.lit(False)))])
+    assert Counter(map(tuple, valid.collect())) == Counter([(1, "a"), (2, "d"), (3, None)])
+    assert Counter(map(tuple, rejected.collect())) == Counter({
+        (None, "b", "key_conflict"): 1, (None, "c", "key_conflict"): 1, (2, "toolong", "too_long_v"): 2,
+        (4, "e", "key_conflict"): 1, (4, "f", "key_conflict"): 2})
+    assert computed.value == 3 * len(rows)
+
+
 def test_child_validation_checks_references(spark):
     t = edge_tables(spark)
     orphan = frame(spark, "billing", [{"id": 100, "customer_id": 99, "period_date": dt.date(2024, 1, 1),
