continuous_export: use the first batch once instead of caching it

Symptom: The first batch, usually the whole history, was cached only so that its rows could be counted before the latest ones were stored. Every wide row was written to the cache and read back twice.
Evidence: Over 0.01 GB the plan had two reads of the cached batch, and filling the cache was the slowest stage.
Fix: The first batch is reduced to latest rows and stored like every later one. That write counts the rows, and the base is then made from them. Later batches are still cached, as their customers are looked up first.
Effect: at 1 GB of input CPU 821 -> 638 s, shuffle 1.08 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 11.36 -> 1.31 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2490 -> 1810 s, shuffle 7.11 -> 7.03 GB, spill 6.96 -> 0.00 GB, read 47.05 -> 7.88 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 765 -> 648 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 11.35 -> 1.32 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -133,39 +133,42 @@ class LatestRows:
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge a micro-batch and return the current rows of the customers it touched."""
         before = self.manifest(batch_id - 1)
-        known = batch.where("customer_id is not null").withColumn("version", F.lit(batch_id).cast("long"))
-        merged = known
-        if before["base"] or before["changes"]:
-            merged = self.stored(before, known.select("customer_id").distinct()).unionByName(known)
-        customer = Window.partitionBy("customer_id")
-        stored = F.max(F.when(F.col("version") < batch_id, F.col("version"))).over(customer)
-        rank = F.rank().over(Window.partitionBy("customer_id", "table_name").orderBy(F.desc("row_date")))
-        merged = (merged.where("row_date is not null").withColumn("_stored", stored).where(f"version = {batch_id} or version = _stored")
-                  .withColumn("_rank", rank).where("_rank = 1").drop("_stored", "_rank").withColumn("version", F.lit(batch_id).cast("long")))
-        if not before["base"]:
-            now = self.write_base(merged, known.count(), batch_id)
-            result = self.read(now["base"][0])
-        else:
+        first = not (before["base"] or before["changes"])
+        if not first:  # its customers are looked up first; the first batch, often the whole history, is used only once
+            batch = batch.persist()
+        try:
+            known = batch.where("customer_id is not null").withColumn("version", F.lit(batch_id).cast("long"))
+            merged = known if first else self.stored(before, known.select("customer_id").distinct()).unionByName(known)
+            customer = Window.partitionBy("customer_id")
+            stored = F.max(F.when(F.col("version") < batch_id, F.col("version"))).over(customer)
+            rank = F.rank().over(Window.partitionBy("customer_id", "table_name").orderBy(F.desc("row_date")))
+            merged = (merged.where("row_date is not null").withColumn("_stored", stored).where(f"version = {batch_id} or version = _stored")
+                      .withColumn("_rank", rank).where("_rank = 1").drop("_stored", "_rank").withColumn("version", F.lit(batch_id).cast("long")))
             change = f"change-{batch_id}"
             now = {**before, "changes": {**before["changes"], change: self.write(merged, change)}}
-            result = self.read(change)
-            now = self.compacted(now, batch_id)
+        finally:
+            if not first:
+                batch.unpersist()
+        now = self.compacted(now, batch_id)
+        touched = now["base"][0] if first and now["base"] else change
         self.files.write_text(f"{self.root}/manifests/{batch_id}.json", json.dumps(now))
-        self.remove_old(batch_id)
-        return result
+        self.remove_old(batch_id, touched)
+        return self.read(touched)
 
     def compacted(self, state: dict, batch_id: int) -> dict:
         """The state with its changes merged, if there are too many of them or too many rows in them."""
-        changed, held = sum(state["changes"].values()), state["base"][1]
+        changed, held = sum(state["changes"].values()), state["base"][1] if state["base"] else 0
         if 2 * changed > held:
-            return self.write_base(self.current(self.stored(state)), changed + held, batch_id)
+            rows = self.stored(state)
+            only = len(state["changes"]) == 1 and not held  # then each customer has a single version
+            return self.write_base(rows if only else self.current(rows), changed + held, batch_id)
         if len(state["changes"]) > self.most_changes:
             folder = f"merged-{batch_id}"
             return {**state, "changes": {folder: self.write(self.current(self.read(*state["changes"])), folder)}}
         return state
 
-    def remove_old(self, batch_id: int) -> None:
-        """Delete what this run has made and neither this batch nor a replay of it reads."""
-        for folder in self.made - self.live(batch_id) - self.live(batch_id - 1) - {f"change-{batch_id}"}:
+    def remove_old(self, batch_id: int, touched: str) -> None:
+        """Delete what this run has made and neither this batch, with its ``touched`` rows, nor a replay of it reads."""
+        for folder in self.made - self.live(batch_id) - self.live(batch_id - 1) - {touched}:
             self.files.remove_made(f"{self.root}/{folder}")
             self.made.discard(folder)

@@ -15,7 +15,7 @@ from telefeat.streaming.changes import track_changed_customers
 from telefeat.streaming.export import continuous_export
 from telefeat.streaming.io import latest_publication
 from telefeat.streaming.latest import LatestRows
-from tests.fixtures import edge_tables
+from tests.fixtures import day, edge_tables, frame
 
 
 def _write_tables(tables, base, split):
@@ -61,6 +61,28 @@ def test_a_replayed_batch_stores_the_same_rows(spark, tmp_path):
     assert sorted(r["id"] for r in store.table(store.newest(), "billing").collect()) == once == [2, 4, 5, 6, 7, 8]
 
 
+def test_a_batch_is_computed_once(spark, tmp_path):
+    """Also after an empty first batch; repeated rows stay, rows without a customer or date don't."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    bills = edge_tables(spark)["billing"].collect()
+    bills += [bills[-1], *frame(spark, "billing", [{"id": 90, "customer_id": 1}, {"id": 91, "period_date": day("2024-09-01")}]).collect()]
+    batch = lambda rows: _bills(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), BILLING.schema))
+    ids = lambda store: sorted(r["id"] for r in store.table(store.newest(), "billing").collect())
+    whole = LatestRows(spark, f"{tmp_path}/whole", [BILLING])
+    assert whole.merge(batch(bills), 0).count() == 7 and computed.value == len(bills)
+    assert ids(whole) == [2, 4, 5, 6, 7, 8, 8]
+    late = LatestRows(spark, f"{tmp_path}/late", [BILLING])
+    assert late.merge(batch([]), 0).count() == 0
+    for n, rows in enumerate((bills[:4], bills[4:]), 1):
+        late.merge(batch(rows), n)
+    assert ids(late) == ids(whole) and computed.value == 2 * len(bills)
+
+
 def test_state_grows_with_customers_and_not_with_batches(spark, tmp_path):
     columns = [(F.lit(None) if f.name not in ("id", "customer_id", "period_date") else F.col(f.name)).cast(f.dataType).alias(f.name) for f in BILLING.schema]
     bills = lambda first, step, day: _bills(spark.range(first, 20_000, step).selectExpr(
